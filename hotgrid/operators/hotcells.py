@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotgrid.functions.cells import NYC_GRID, Grid, cell_index
+from hotgrid.operators.joins import attach_one_row
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
@@ -117,16 +118,6 @@ def neighborhood_sums(counts: DataFrame, by: list[str] | None = None) -> DataFra
     return sums.where(F.col("_occupied")).drop("_occupied")
 
 
-def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row aggregate to every row of `df`.
-
-    The aggregate of a whole table has exactly one row, a proven size bound,
-    so it is broadcast and joined on a constant key (a hash join, no shuffle).
-    """
-    key = "_one_row_key"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
-
-
 def gi_star(sum_wx: Column, w: Column, mean: Column, s: Column, n: float) -> Column:
     """G = (sum_wx - mean*W) / (S * sqrt((N*W - W*W) / (N - 1))); null when S or the root is not positive."""
     wd = w.cast("double")
