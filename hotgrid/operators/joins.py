@@ -121,7 +121,18 @@ def range_join(
         .cast("int")
     )
     leveled = valid_rects.withColumn("_rj_level", level)
-    levels = sorted(r["_rj_level"] for r in leveled.select("_rj_level").distinct().collect())
+    cells = (
+        (F.floor(max_x / F.col("_rj_div")) - F.floor(min_x / F.col("_rj_div")) + 1)
+        * (F.floor(max_y / F.col("_rj_div")) - F.floor(min_y / F.col("_rj_div")) + 1)
+    )
+    # One small job over the rectangles: the levels in use and the exploded size.
+    per_level = (
+        leveled.withColumn("_rj_div", F.lit(g) * F.pow(F.lit(2.0), F.col("_rj_level")))
+        .groupBy("_rj_level").agg(F.sum(cells).alias("cells"))
+        .collect()
+    )
+    levels = sorted(r["_rj_level"] for r in per_level)
+    exploded_rows = sum(r["cells"] for r in per_level)
     if not levels:
         return valid_points.join(valid_rects, F.lit(False), "inner")
 
@@ -162,7 +173,8 @@ def range_join(
             F.col("_rj_key.by").alias("_rj_pby"),
         )
 
-    build = broadcast_if_small(exploded, broadcast_rows)
+    small = 0 < broadcast_rows and exploded_rows <= broadcast_rows and broadcast_allowed(exploded)
+    build = F.broadcast(exploded) if small else exploded
     condition = (
         (F.col("_rj_plevel") == F.col("_rj_level"))
         & (F.col("_rj_pbx") == F.col("_rj_bx"))

@@ -74,8 +74,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """`df` spread over all cores when its scan has fewer splits than there are cores.
+
+    A file with a single row group is read by one task; the parse that
+    follows is the costly step, so a round-robin repartition lets every core
+    take part. A large input has many splits already and is left alone, so
+    no raw rows are shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trip_lines")
+    """Raw trip lines; see `spread_narrow_scan` for how a narrow scan is parallelized."""
+    return spread_narrow_scan(read_table(spark, data_dir, "trip_lines"))
 
 
 def read_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
