@@ -101,6 +101,17 @@ def _spread_to_neighbours(counts: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def _block_sums(counts: DataFrame, by: list[str]) -> DataFrame:
+    """Per cell reached by any block: `w`, `sum_wx`, `points_in_cell` (its own count) and `_occupied`."""
+    spread = _spread_to_neighbours(counts, by)
+    return spread.groupBy(*by, "x", "y", "z").agg(
+        F.count(F.lit(1)).alias("w"),
+        F.sum("points_in_cell").alias("sum_wx"),
+        F.sum(F.when(F.col("is_self"), F.col("points_in_cell")).otherwise(F.lit(0))).alias("points_in_cell"),
+        F.max("is_self").alias("_occupied"),
+    )
+
+
 def neighborhood_sums(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per occupied cell: `w`, the occupied cells in its 3x3x3 block, and `sum_wx`, their points.
 
@@ -109,13 +120,8 @@ def neighborhood_sums(counts: DataFrame, by: list[str] | None = None) -> DataFra
     occupied ones. z does not wrap around.
     """
     by = by or []
-    spread = _spread_to_neighbours(counts, by)
-    sums = spread.groupBy(*by, "x", "y", "z").agg(
-        F.count(F.lit(1)).alias("w"),
-        F.sum("points_in_cell").alias("sum_wx"),
-        F.max("is_self").alias("_occupied"),
-    )
-    return sums.where(F.col("_occupied")).drop("_occupied")
+    sums = _block_sums(counts, by).where(F.col("_occupied"))
+    return sums.select(*by, "x", "y", "z", "w", "sum_wx")
 
 
 def gi_star(sum_wx: Column, w: Column, mean: Column, s: Column, n: float) -> Column:
@@ -127,10 +133,15 @@ def gi_star(sum_wx: Column, w: Column, mean: Column, s: Column, n: float) -> Col
 
 
 def gi_star_as_coded(counts: DataFrame, grid: Grid = NYC_GRID, by: list[str] | None = None) -> DataFrame:
-    """Score every occupied cell with moments over the occupied cells: `[by...], x, y, z, g_score`."""
+    """Score every occupied cell with moments over the occupied cells: `[by...], x, y, z, g_score`.
+
+    The moments are aggregated from the same block sums that carry each
+    cell's own count, so the counts feed a single plan branch and the trips
+    behind them are read once.
+    """
     by = by or []
-    sums = neighborhood_sums(counts, by)
-    moments = cell_moments(counts, by)
+    sums = _block_sums(counts, by).where(F.col("_occupied")).drop("_occupied")
+    moments = cell_moments(sums, by)
     scored = sums.join(moments, by) if by else attach_one_row(sums, moments)
     return scored.select(
         *by, "x", "y", "z",
@@ -167,16 +178,19 @@ def grid_neighbor_counts(cells: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
 def full_grid_sums(spark: SparkSession, counts: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
     """Every grid cell with `points_in_cell` and `sum_wx` (points in its block), zeros for empty cells.
 
-    A union of three sources summed per cell (the grid itself, the occupied
-    counts, and the counts spread to their neighbours) gives one aggregation
-    instead of two joins.
+    The grid itself and the counts spread to their neighbours (the cell's own
+    count arriving with offset zero) are unioned and summed per cell: one
+    aggregation, no joins, and a single consumer of the counts.
     """
     empty = grid_cells(spark, grid).select("x", "y", "z", F.lit(0).cast("long").alias("p"), F.lit(0).cast("long").alias("s"))
-    own = counts.select("x", "y", "z", F.col("points_in_cell").cast("long").alias("p"), F.lit(0).cast("long").alias("s"))
     spread = _spread_to_neighbours(counts, []).where(grid.contains(F.col("x"), F.col("y"), F.col("z")))
-    near = spread.select("x", "y", "z", F.lit(0).cast("long").alias("p"), F.col("points_in_cell").cast("long").alias("s"))
+    near = spread.select(
+        "x", "y", "z",
+        F.when(F.col("is_self"), F.col("points_in_cell")).otherwise(F.lit(0)).cast("long").alias("p"),
+        F.col("points_in_cell").cast("long").alias("s"),
+    )
     return (
-        empty.unionByName(own).unionByName(near)
+        empty.unionByName(near)
         .groupBy("x", "y", "z")
         .agg(F.sum("p").alias("points_in_cell"), F.sum("s").alias("sum_wx"))
     )
@@ -185,10 +199,11 @@ def full_grid_sums(spark: SparkSession, counts: DataFrame, grid: Grid = NYC_GRID
 def gi_star_full_grid(spark: SparkSession, counts: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
     """Standard Gi* for every grid cell: `x, y, z, g_score, points_in_cell`.
 
-    `counts` must already be clipped to the grid.
+    `counts` must already be clipped to the grid. The moments are aggregated
+    from the per-cell sums themselves, so the counts are consumed once.
     """
     sums = full_grid_sums(spark, counts, grid)
-    moments = cell_moments_full_grid(counts, grid)
+    moments = cell_moments_full_grid(sums, grid)
     w = grid_block_size(grid)
     scored = attach_one_row(sums, moments)
     return scored.select(

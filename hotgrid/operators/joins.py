@@ -94,6 +94,7 @@ def range_join(
     max_cells_per_axis: int = 16,
     level_step: int = 3,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
     """Every (point row, rectangle row) pair with the point inside the box, borders included.
 
@@ -106,7 +107,14 @@ def range_join(
     side is the base side times a power of `2 ** level_step`, so one huge
     rectangle never explodes into millions of rows. Each point gets one bucket
     key per level in use, so a pair meets on exactly one key.
+
+    With `how="left"` every valid point is kept: unmatched, it appears with
+    null rectangle columns, once per level in use. Counting a non-null
+    rectangle column per point then gives the number of containing rectangles,
+    zero included, without joining the points a second time.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
     _check_disjoint(points, rects)
     min_x, min_y, max_x, max_y = (F.col(c) for c in box)
     valid_rects = rects.where(min_x.isNotNull() & min_y.isNotNull() & max_x.isNotNull() & max_y.isNotNull())
@@ -134,7 +142,7 @@ def range_join(
     levels = sorted(r["_rj_level"] for r in per_level)
     exploded_rows = sum(r["cells"] for r in per_level)
     if not levels:
-        return valid_points.join(valid_rects, F.lit(False), "inner")
+        return valid_points.join(valid_rects, F.lit(False), how)
 
     divisor: Column = F.lit(g * 2.0 ** levels[-1])
     for lv in reversed(levels[:-1]):
@@ -184,7 +192,7 @@ def range_join(
         & (py >= min_y)
         & (py <= max_y)
     )
-    joined = keyed.join(build, condition, "inner")
+    joined = keyed.join(build, condition, how)
     return joined.drop("_rj_plevel", "_rj_pbx", "_rj_pby", "_rj_level", "_rj_bx", "_rj_by")
 
 

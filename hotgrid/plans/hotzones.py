@@ -94,22 +94,30 @@ def zone_pickup_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("zone_row", "line_id")
 
 
-def _containing_zone_counts(points: DataFrame, zones: DataFrame) -> DataFrame:
-    matches = zone_matches(points.select("line_id", "x", "y"), zones.select("zone_row", "rectangle"))
-    return matches.groupBy("line_id").agg(F.count(F.lit(1)).alias("zones"))
+def zone_membership(points: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per point row (`line_id, x, y`, one row per line_id): `zones`, the zone rows containing it.
+
+    A left join keeps points outside every zone; the count per line_id runs on
+    the partitioning the deduplication already created, so no second shuffle
+    or second scan of the trips is needed.
+    """
+    from hotgrid.operators.zones import zone_boxes
+    from hotgrid.operators.joins import range_join
+
+    matches = range_join(points, zone_boxes(zones.select("zone_row", "rectangle")), how="left")
+    return matches.groupBy("line_id").agg(
+        F.first("x").alias("x"), F.first("y").alias("y"), F.count("zone_row").alias("zones")
+    )
 
 
 def pickup_zone_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct trip line with a valid pickup point and how many zone lines contain it (0 too)."""
     points = one_row_per_line_id(pickup_points(read_trip_lines(spark, data_dir)).select("line_id", "x", "y"))
-    counts = _containing_zone_counts(points, read_taxi_zones(spark, data_dir))
-    return points.join(counts, "line_id", "left").select(
-        "line_id", "x", "y", F.coalesce(F.col("zones"), F.lit(0)).cast("long").alias("zones")
-    )
+    return zone_membership(points, read_taxi_zones(spark, data_dir)).select("line_id", "x", "y", "zones")
 
 
 def pickups_outside_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trip lines whose valid pickup point lies in no zone."""
     points = one_row_per_line_id(pickup_points(read_trip_lines(spark, data_dir)).select("line_id", "x", "y"))
-    inside = _containing_zone_counts(points, read_taxi_zones(spark, data_dir)).select("line_id")
-    return points.join(inside, "line_id", "left_anti").select("line_id", "x", "y")
+    membership = zone_membership(points, read_taxi_zones(spark, data_dir))
+    return membership.where(F.col("zones") == 0).select("line_id", "x", "y")
