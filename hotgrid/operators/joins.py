@@ -14,6 +14,7 @@ adaptive execution splits skewed keys.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,44 +84,43 @@ def _check_disjoint(left: DataFrame, right: DataFrame) -> None:
         raise ValueError(f"join sides share column names {sorted(common)}; rename them first")
 
 
-def range_join(
-    points: DataFrame,
+@dataclass(frozen=True)
+class BucketedRectangles:
+    """Rectangles cut into grid buckets, ready to be joined with points.
+
+    `exploded` has one row per (rectangle, bucket) with the bucket key in
+    `_rj_level, _rj_bx, _rj_by`; `broadcast` says whether its checked row
+    count allows shipping it to every task.
+    """
+
+    valid: DataFrame
+    exploded: DataFrame
+    levels: tuple[int, ...]
+    cell_size: float
+    box: tuple[str, str, str, str]
+    broadcast: bool
+
+
+def bucket_rectangles(
     rects: DataFrame,
     *,
-    x: str = "x",
-    y: str = "y",
     box: tuple[str, str, str, str] = BOX_COLUMNS,
     cell_size: float | None = None,
     max_cells_per_axis: int = 16,
     level_step: int = 3,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    how: str = "inner",
-) -> DataFrame:
-    """Every (point row, rectangle row) pair with the point inside the box, borders included.
-
-    `rects` carries a box as `min_x, min_y, max_x, max_y` (null boxes match
-    nothing); `points` carries `x, y` (null points match nothing). The result
-    has the columns of both sides, which must not share names.
-
-    Rectangles are cut into buckets of side `cell_size`. A rectangle too large
-    for `max_cells_per_axis` buckets per axis is cut at a coarser level whose
-    side is the base side times a power of `2 ** level_step`, so one huge
-    rectangle never explodes into millions of rows. Each point gets one bucket
-    key per level in use, so a pair meets on exactly one key.
-
-    With `how="left"` every valid point is kept: unmatched, it appears with
-    null rectangle columns, once per level in use. Counting a non-null
-    rectangle column per point then gives the number of containing rectangles,
-    zero included, without joining the points a second time.
+) -> BucketedRectangles:
+    """Cut rectangles into buckets of side `cell_size` (by default near the median side).
+
+    A rectangle too large for `max_cells_per_axis` buckets per axis is cut at
+    a coarser level whose side is the base side times a power of
+    `2 ** level_step`, so one huge rectangle never explodes into millions of
+    rows. Runs two small jobs over the rectangles: the median side (unless
+    given) and, per level, the number of bucket rows.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("how must be 'inner' or 'left'")
-    _check_disjoint(points, rects)
     min_x, min_y, max_x, max_y = (F.col(c) for c in box)
-    valid_rects = rects.where(min_x.isNotNull() & min_y.isNotNull() & max_x.isNotNull() & max_y.isNotNull())
-    valid_points = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-
-    g = cell_size if cell_size is not None else choose_cell_size(valid_rects, box)
+    valid = rects.where(min_x.isNotNull() & min_y.isNotNull() & max_x.isNotNull() & max_y.isNotNull())
+    g = cell_size if cell_size is not None else choose_cell_size(valid, box)
     span = g * max(max_cells_per_axis - 2, 1)
     side = F.greatest(max_x - min_x, max_y - min_y)
     level = (
@@ -128,23 +128,19 @@ def range_join(
         .otherwise(F.ceil(F.log2(side / F.lit(span)) / F.lit(level_step)) * F.lit(level_step))
         .cast("int")
     )
-    leveled = valid_rects.withColumn("_rj_level", level)
+    leveled = valid.withColumn("_rj_level", level)
     cells = (
         (F.floor(max_x / F.col("_rj_div")) - F.floor(min_x / F.col("_rj_div")) + 1)
         * (F.floor(max_y / F.col("_rj_div")) - F.floor(min_y / F.col("_rj_div")) + 1)
     )
-    # One small job over the rectangles: the levels in use and the exploded size.
     per_level = (
         leveled.withColumn("_rj_div", F.lit(g) * F.pow(F.lit(2.0), F.col("_rj_level")))
         .groupBy("_rj_level").agg(F.sum(cells).alias("cells"))
         .collect()
     )
-    levels = sorted(r["_rj_level"] for r in per_level)
+    levels = tuple(sorted(r["_rj_level"] for r in per_level))
     exploded_rows = sum(r["cells"] for r in per_level)
-    if not levels:
-        return valid_points.join(valid_rects, F.lit(False), how)
-
-    divisor: Column = F.lit(g * 2.0 ** levels[-1])
+    divisor: Column = F.lit(g * 2.0 ** (levels[-1] if levels else 0))
     for lv in reversed(levels[:-1]):
         divisor = F.when(F.col("_rj_level") == lv, F.lit(g * 2.0 ** lv)).otherwise(divisor)
     exploded = (
@@ -153,7 +149,21 @@ def range_join(
         .withColumn("_rj_by", F.explode(F.sequence(F.floor(min_y / F.col("_rj_div")), F.floor(max_y / F.col("_rj_div")))))
         .drop("_rj_div")
     )
+    small = 0 < broadcast_rows and exploded_rows <= broadcast_rows and broadcast_allowed(exploded)
+    return BucketedRectangles(valid, exploded, levels, g, tuple(box), small)
 
+
+def join_bucketed(points: DataFrame, bucketed: BucketedRectangles, *, x: str = "x", y: str = "y",
+                  how: str = "inner") -> DataFrame:
+    """Join points (`x, y`) with bucketed rectangles; see `range_join`."""
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    _check_disjoint(points, bucketed.valid)
+    valid_points = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    if not bucketed.levels:
+        return valid_points.join(bucketed.valid, F.lit(False), how)
+    g, levels = bucketed.cell_size, bucketed.levels
+    min_x, min_y, max_x, max_y = (F.col(c) for c in bucketed.box)
     px, py = F.col(x), F.col(y)
     if len(levels) == 1:
         gl = g * 2.0 ** levels[0]
@@ -180,9 +190,7 @@ def range_join(
             F.col("_rj_key.bx").alias("_rj_pbx"),
             F.col("_rj_key.by").alias("_rj_pby"),
         )
-
-    small = 0 < broadcast_rows and exploded_rows <= broadcast_rows and broadcast_allowed(exploded)
-    build = F.broadcast(exploded) if small else exploded
+    build = F.broadcast(bucketed.exploded) if bucketed.broadcast else bucketed.exploded
     condition = (
         (F.col("_rj_plevel") == F.col("_rj_level"))
         & (F.col("_rj_pbx") == F.col("_rj_bx"))
@@ -196,6 +204,40 @@ def range_join(
     return joined.drop("_rj_plevel", "_rj_pbx", "_rj_pby", "_rj_level", "_rj_bx", "_rj_by")
 
 
+def range_join(
+    points: DataFrame,
+    rects: DataFrame,
+    *,
+    x: str = "x",
+    y: str = "y",
+    box: tuple[str, str, str, str] = BOX_COLUMNS,
+    cell_size: float | None = None,
+    max_cells_per_axis: int = 16,
+    level_step: int = 3,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    how: str = "inner",
+) -> DataFrame:
+    """Every (point row, rectangle row) pair with the point inside the box, borders included.
+
+    `rects` carries a box as `min_x, min_y, max_x, max_y` (null boxes match
+    nothing); `points` carries `x, y` (null points match nothing). The result
+    has the columns of both sides, which must not share names.
+
+    Rectangles are cut into grid buckets (`bucket_rectangles`); each point
+    gets one bucket key per level in use, so a pair meets on exactly one key.
+
+    With `how="left"` every valid point is kept: unmatched, it appears with
+    null rectangle columns, once per level in use. Counting a non-null
+    rectangle column per point then gives the number of containing rectangles,
+    zero included, without joining the points a second time.
+    """
+    bucketed = bucket_rectangles(
+        rects, box=box, cell_size=cell_size, max_cells_per_axis=max_cells_per_axis,
+        level_step=level_step, broadcast_rows=broadcast_rows,
+    )
+    return join_bucketed(points, bucketed, x=x, y=y, how=how)
+
+
 def valid_distance(d) -> bool:
     """A distance matches anything only if it is a finite number above zero."""
     try:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.functions.parsing import with_rectangle_box
-from hotgrid.operators.joins import range_join
+from hotgrid.operators.joins import bucket_rectangles, join_bucketed, range_join
 
 
 def zone_boxes(zones: DataFrame, text: str = "rectangle", normalize: bool = False) -> DataFrame:
@@ -27,6 +27,24 @@ def zone_matches(points: DataFrame, zones: DataFrame, **join_options) -> DataFra
     return range_join(points, zone_boxes(zones), **join_options)
 
 
+def count_in_zones(points: DataFrame, zones: DataFrame, by: list[str] | None = None, **bucket_options) -> DataFrame:
+    """Pickups (rows of `points`: `x, y, [by...]`) per zone text and `by` columns: `rectangle, [by...], count`.
+
+    With a zone table small enough to broadcast, points stream through a
+    broadcast hash join and are counted map-side: no shuffle of points at
+    all. Otherwise identical locations are first counted per task and then
+    merged, so a location holding a large share of all rows (a taxi stand)
+    becomes one weighted row before the shuffle join on bucket keys.
+    """
+    by = by or []
+    bucketed = bucket_rectangles(zone_boxes(zones), **bucket_options)
+    if bucketed.broadcast:
+        return zone_counts(join_bucketed(points.select("x", "y", *by), bucketed), by)
+    located = points.groupBy("x", "y", *by).agg(F.count(F.lit(1)).alias("_weight"))
+    matched = join_bucketed(located, bucketed)
+    return matched.groupBy("rectangle", *by).agg(F.sum("_weight").cast("long").alias("count"))
+
+
 def zone_counts(matches: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Pairs per rectangle text (and `by` columns): `rectangle, [by...], count`."""
     return matches.groupBy("rectangle", *(by or [])).agg(F.count(F.lit(1)).alias("count"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hotgrid.operators.dedup import first_delivery
 from hotgrid.operators.trips import one_row_per_line_id, pickup_points, valid_pickups
 from hotgrid.operators.zones import (
+    count_in_zones,
     duplicate_zone_lines as zone_duplicates,
     rank_zones,
     top_zones,
@@ -22,7 +23,7 @@ from hotgrid.sources.tables import read_taxi_zones, read_trip_lines
 def hot_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """`rectangle, count` for every zone text holding at least one valid pickup; every row counts."""
     points = pickup_points(trips).select("x", "y")
-    return zone_counts(zone_matches(points, zones.select("zone_row", "rectangle")))
+    return count_in_zones(points, zones.select("zone_row", "rectangle"))
 
 
 def hot_zone_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +76,16 @@ def hot_zones_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per zone text and calendar date of pickup."""
     trips = valid_pickups(read_trip_lines(spark, data_dir))
     points = trips.select("x", "y", F.to_date("pickup_time").alias("pickup_date"))
-    matches = zone_matches(points, read_taxi_zones(spark, data_dir).select("zone_row", "rectangle"))
-    return zone_counts(matches, ["pickup_date"]).select("rectangle", "pickup_date", "count")
+    counts = count_in_zones(points, read_taxi_zones(spark, data_dir).select("zone_row", "rectangle"), ["pickup_date"])
+    return counts.select("rectangle", "pickup_date", "count")
 
 
 def hot_zones_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per zone text and hour of day (0-23), pooled over all dates."""
     trips = valid_pickups(read_trip_lines(spark, data_dir))
     points = trips.select("x", "y", F.hour("pickup_time").cast("int").alias("hour"))
-    matches = zone_matches(points, read_taxi_zones(spark, data_dir).select("zone_row", "rectangle"))
-    return zone_counts(matches, ["hour"]).select("rectangle", "hour", "count")
+    counts = count_in_zones(points, read_taxi_zones(spark, data_dir).select("zone_row", "rectangle"), ["hour"])
+    return counts.select("rectangle", "hour", "count")
 
 
 def zone_pickup_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

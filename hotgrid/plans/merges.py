@@ -54,10 +54,10 @@ def merge_all_arrival_dates(trips: DataFrame, zones: DataFrame, table_dir: str)
     """Backfill: the partitions of every arrival date in one job, identical to per-date runs."""
     dated = trips.withColumn("arrival_date", _arrival_date())
     from hotgrid.operators.trips import pickup_points
-    from hotgrid.operators.zones import zone_counts, zone_matches
+    from hotgrid.operators.zones import count_in_zones
 
     points = pickup_points(dated).select("x", "y", "arrival_date")
-    counts = zone_counts(zone_matches(points, zones.select("zone_row", "rectangle")), ["arrival_date"])
+    counts = count_in_zones(points, zones.select("zone_row", "rectangle"), ["arrival_date"])
     _write_partitions(counts.select("rectangle", "count", "arrival_date"), table_dir)
 
 

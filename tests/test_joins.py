@@ -88,3 +88,21 @@ def test_distance_join_self_is_symmetric_and_matches_brute_force(spark):
         assert got == _brute_dist(pts, pts, d)
         assert sorted((b, a) for a, b in got) == got
     assert _dist(spark, pts, pts, 0.05, cell_size=0.013, broadcast_rows=0) == _brute_dist(pts, pts, 0.05)
+
+
+def test_zone_counts_same_with_and_without_broadcast(spark):
+    from hotgrid.operators.zones import count_in_zones
+
+    rng = random.Random(11)
+    # Made-up pickups: a tenth of them on one stand, as in a skewed feed.
+    pts = [(rng.uniform(0, 4), rng.uniform(0, 4), i % 3) for i in range(400)] + [(1.5, 1.5, 1)] * 60
+    points = spark.createDataFrame(pts, "x double, y double, day int")
+    zones = spark.createDataFrame(
+        [(1, "0,0,2,2"), (2, "0,0,2,2"), (3, "1.5,1.5,3,3"), (4, "2,0,0,2"), (5, "bad")], "zone_row long, rectangle string"
+    )
+    fast = sorted(map(tuple, count_in_zones(points, zones, ["day"]).collect()))
+    shuffled = sorted(map(tuple, count_in_zones(points, zones, ["day"], broadcast_rows=0).collect()))
+    assert fast == shuffled
+    inside = sum(1 for x, y, _ in pts if 0 <= x <= 2 and 0 <= y <= 2)
+    assert sum(c for r, _, c in fast if r == "0,0,2,2") == 2 * inside
+    assert all(r != "2,0,0,2" and r != "bad" for r, _, _ in fast)
