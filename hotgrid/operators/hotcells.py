@@ -40,6 +40,36 @@ def assign_cells(pickups: DataFrame, grid: Grid = NYC_GRID, x: str = "x", y: str
     )
 
 
+def assign_cells_by_day_of_year(pickups: DataFrame, x: str = "x", y: str = "y", ts: str = "pickup_time") -> DataFrame:
+    """`assign_cells` on the day-of-year grid: z runs 1..366, so months stay apart."""
+    from hotgrid.functions.cells import NYC_GRID_DAY_OF_YEAR
+
+    return assign_cells(pickups, NYC_GRID_DAY_OF_YEAR, x, y, ts)
+
+
+def cells_in_order(cells: DataFrame) -> DataFrame:
+    """Cells sorted by z, then y, then x (a range-partitioned sort, for ordered output files)."""
+    return cells.orderBy("z", "y", "x")
+
+
+def neighbor_pairs(cells: DataFrame) -> DataFrame:
+    """Pairs `x, y, z, nx, ny, nz` of cells at most 1 apart on each axis, each cell with itself included.
+
+    Every cell probes its 27 neighbour keys and an equi-join on (x, y, z)
+    finds the ones present: a hash join instead of a nested loop over pairs.
+    """
+    keys = cells.select("x", "y", "z")
+    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in _OFFSETS])
+    probes = keys.select("x", "y", "z", F.explode(offsets).alias("o")).select(
+        "x", "y", "z",
+        (F.col("x") + F.col("o.dx")).alias("nx"),
+        (F.col("y") + F.col("o.dy")).alias("ny"),
+        (F.col("z") + F.col("o.dz")).alias("nz"),
+    )
+    present = keys.select(F.col("x").alias("nx"), F.col("y").alias("ny"), F.col("z").alias("nz"))
+    return probes.join(present, ["nx", "ny", "nz"]).select("x", "y", "z", "nx", "ny", "nz")
+
+
 def clip_cells(cells: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
     """Keep rows whose cell lies inside the grid, bounds inclusive."""
     return cells.where(grid.contains(F.col("x"), F.col("y"), F.col("z")))

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from hotgrid.functions.cells import NYC_GRID, Grid
 from hotgrid.operators.components import connected_components
+from hotgrid.operators.hotcells import neighbor_pairs
 from hotgrid.operators.joins import distance_join, valid_distance
 from hotgrid.plans.hotcells import significant_hot_cells
 from hotgrid.plans.spatial import typed_points
 from hotgrid.sources.storage import ensure_checkpoint_dir
 from hotgrid.sources.tables import read_landmarks
 
-_OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1) if (dx, dy, dz) != (0, 0, 0)]
-
-
 def _cell_id(grid: Grid, x, y, z):
     """A long that orders cells by x, then y, then z."""
     _, ny, nz = grid.shape
@@ -40,14 +38,14 @@ def cell_clusters(cells: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
     ensure_checkpoint_dir(cells.sparkSession)
     # Materialized once: the cells feed the edges, the labels and the sizes.
     ids = cells.withColumn("cid", _cell_id(grid, F.col("x"), F.col("y"), F.col("z"))).checkpoint(eager=True)
-    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in _OFFSETS])
-    probes = ids.select("cid", "x", "y", "z", F.explode(offsets).alias("o")).select(
-        F.col("cid").alias("src"),
-        (F.col("x") + F.col("o.dx")).alias("x"),
-        (F.col("y") + F.col("o.dy")).alias("y"),
-        (F.col("z") + F.col("o.dz")).alias("z"),
+    pairs = neighbor_pairs(ids.select("x", "y", "z"))
+    ends = ids.select(F.col("x").alias("nx"), F.col("y").alias("ny"), F.col("z").alias("nz"), F.col("cid").alias("dst"))
+    edges = (
+        pairs.join(ids.select("x", "y", "z", F.col("cid").alias("src")), ["x", "y", "z"])
+        .join(ends, ["nx", "ny", "nz"])
+        .where(F.col("src") < F.col("dst"))
+        .select("src", "dst")
     )
-    edges = probes.join(ids.select("x", "y", "z", F.col("cid").alias("dst")), ["x", "y", "z"]).select("src", "dst")
     labels = connected_components(edges)
     labelled = ids.join(labels, ids["cid"] == labels["node"], "left").withColumn(
         "component", F.coalesce(F.col("component"), F.col("cid"))

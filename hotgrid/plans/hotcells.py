@@ -10,6 +10,7 @@ from hotgrid.operators.dedup import first_delivery
 from hotgrid.operators.hotcells import (
     assign_cells,
     cell_counts,
+    cells_in_order,
     cell_moments,
     cell_moments_full_grid,
     clip_cells,
@@ -21,6 +22,7 @@ from hotgrid.operators.hotcells import (
 )
 from hotgrid.operators.trips import one_row_per_line_id, valid_pickups
 from hotgrid.sources.sinks import write_single_csv
+from hotgrid.sources.storage import fresh_dir
 from hotgrid.sources.tables import read_trip_lines
 
 
@@ -52,16 +54,16 @@ def clipped_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_row_per_line_id(cells)
 
 
-def pickup_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups per occupied cell of the study grid."""
-    return grid_counts(read_trip_lines(spark, data_dir))
+def pickup_cell_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pickups per occupied cell of the study grid, written as Parquet ordered by z, y, x.
 
-
-def write_pickup_cell_counts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the cell counts as Parquet ordered by z, y, x (one sorted run per file); returns them."""
-    counts = pickup_cell_counts(spark, data_dir)
-    counts.orderBy("z", "y", "x").write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    The files are range-partitioned and sorted, so reading them in name order
+    gives the cells in z, y, x order. Returns the written table.
+    """
+    counts = grid_counts(read_trip_lines(spark, data_dir))
+    target = out_dir or fresh_dir(spark, "pickup_cell_counts")
+    cells_in_order(counts).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select("x", "y", "z", "points_in_cell")
 
 
 def cell_count_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,15 +97,20 @@ def hot_cells(trips: DataFrame, grid: Grid = NYC_GRID, k: int = 50) -> DataFrame
     return top_cells(gi_star_as_coded(grid_counts(trips, grid), grid), k)
 
 
-def hot_cell_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 cells with the highest Getis-Ord score over occupied cells."""
-    return hot_cells(read_trip_lines(spark, data_dir))
+def hot_cell_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 50 cells with the highest Getis-Ord score over occupied cells, written as one CSV file."""
+    target = out_dir or fresh_dir(spark, "hot_cell_analysis")
+    write_hot_cells(hot_cells(read_trip_lines(spark, data_dir)), target)
+    return read_hot_cells(spark, target)
 
 
-def hot_cell_analysis_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 cells with the highest standard Gi* score; empty cells may rank."""
+def hot_cell_analysis_full_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 50 cells with the highest standard Gi* score, written as one CSV file; empty cells may rank."""
     counts = grid_counts(read_trip_lines(spark, data_dir))
-    return top_cells(gi_star_full_grid(spark, counts, NYC_GRID).select("x", "y", "z", "g_score"), 50)
+    top = top_cells(gi_star_full_grid(spark, counts, NYC_GRID).select("x", "y", "z", "g_score"), 50)
+    target = out_dir or fresh_dir(spark, "hot_cell_analysis_full_grid")
+    write_hot_cells(top, target)
+    return read_hot_cells(spark, target)
 
 
 def hot_cell_analysis_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +138,14 @@ def significant_hot_cells(spark: SparkSession, data_dir: str, threshold: float =
     return scores.where(F.col("g_score") >= F.lit(threshold)).select("x", "y", "z", "g_score", "points_in_cell")
 
 
+HOT_CELLS_CSV_SCHEMA = "x INT, y INT, z INT, g_score DOUBLE"
+
+
+def read_hot_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Read a hot-cell CSV file written by `write_hot_cells`."""
+    return spark.read.schema(HOT_CELLS_CSV_SCHEMA).csv(path)
+
+
 def write_hot_cells(cells: DataFrame, path: str) -> None:
     """Write top cells as one headerless CSV file `x,y,z,g_score` in rank order."""
     ordered = cells.select("x", "y", "z", "g_score")

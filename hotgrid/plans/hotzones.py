@@ -17,6 +17,7 @@ from hotgrid.operators.zones import (
     zones_by_rectangle,
 )
 from hotgrid.sources.sinks import write_single_csv
+from hotgrid.sources.storage import fresh_dir
 from hotgrid.sources.tables import read_taxi_zones, read_trip_lines
 
 
@@ -26,9 +27,7 @@ def hot_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return count_in_zones(points, zones.select("zone_row", "rectangle"))
 
 
-def hot_zone_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone texts with their pickup counts, ordered by rectangle text."""
-    return zones_by_rectangle(hot_zones(read_trip_lines(spark, data_dir), read_taxi_zones(spark, data_dir)))
+HOT_ZONES_CSV_SCHEMA = "rectangle STRING, count BIGINT"
 
 
 def write_hot_zones(counts: DataFrame, path: str) -> None:
@@ -36,6 +35,21 @@ def write_hot_zones(counts: DataFrame, path: str) -> None:
     write_single_csv(counts.select("rectangle", "count"), path, order_by=["rectangle"])
 
 
+def read_hot_zones(spark: SparkSession, path: str) -> DataFrame:
+    """Read a hot-zone CSV file written by `write_hot_zones`, in file order."""
+    return spark.read.schema(HOT_ZONES_CSV_SCHEMA).csv(path)
+
+
+def hot_zone_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Zone texts with their pickup counts, written as one CSV file ordered by rectangle text.
+
+    Returns the written result (a single file, read in order).
+    """
+    target = out_dir or fresh_dir(spark, "hot_zone_analysis")
+    write_hot_zones(hot_zones(read_trip_lines(spark, data_dir), read_taxi_zones(spark, data_dir)), target)
+    return read_hot_zones(spark, target)
+
+
 def hot_zone_analysis_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot zones counting each file line once (redeliveries and replays dropped)."""
     trips = first_delivery(read_trip_lines(spark, data_dir))
@@ -43,12 +57,11 @@ def hot_zone_analysis_deduplicated(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def hot_zones_by_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Zones ranked by pickups, hottest first; optionally written as one CSV file in rank order."""
+    """Zones ranked by pickups, hottest first, written as one CSV file in rank order."""
     ranked = rank_zones(hot_zones(read_trip_lines(spark, data_dir), read_taxi_zones(spark, data_dir)))
-    ranked = ranked.select("rectangle", "count", "rank")
-    if out_dir:
-        write_single_csv(ranked, out_dir, order_by=["rank"])
-    return ranked
+    target = out_dir or fresh_dir(spark, "hot_zones_by_count")
+    write_single_csv(ranked.select("rectangle", "count", "rank"), target, order_by=["rank"])
+    return spark.read.schema("rectangle STRING, count BIGINT, rank INT").csv(target)
 
 
 def hot_zones_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
