@@ -33,9 +33,7 @@ def _col(c: Column | str) -> Column:
 
 def finite_number(text: Column | str) -> Column:
     """Double value of `text` with spaces trimmed, or null unless it is a finite number."""
-    t = F.trim(_col(text))
-    value = t.try_cast("double")
-    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(_INFINITY)), value)
+    return _number_from_trimmed(F.trim(_col(text)))
 
 
 def split_parts(text: Column | str, separator: str = ",") -> Column:
@@ -59,9 +57,18 @@ def point_y(text: Column | str) -> Column:
     return F.when(x.isNotNull(), y)
 
 
+# Characters a plain decimal number can contain. A text made only of these
+# that also casts to a double is exactly a NUMBER_PATTERN match: what remains
+# outside the pattern (letters for NaN, Infinity, hex or type suffixes, and
+# inner spaces) is excluded by the character check, which costs far less than
+# running a regular expression on every field.
+_NUMBER_CHARACTERS = "0123456789.+-eE"
+
+
 def _number_from_trimmed(t: Column) -> Column:
     value = t.try_cast("double")
-    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(_INFINITY)), value)
+    plain = F.translate(t, _NUMBER_CHARACTERS, "") == F.lit("")
+    return F.when(plain & (F.abs(value) < F.lit(_INFINITY)), value)
 
 
 def add_once(df, keep: list[str], columns: list[Column]):

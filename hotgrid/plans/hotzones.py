@@ -12,7 +12,6 @@ from hotgrid.operators.zones import (
     duplicate_zone_lines as zone_duplicates,
     rank_zones,
     top_zones,
-    zone_counts,
     zone_matches,
     zones_by_rectangle,
 )

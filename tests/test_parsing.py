@@ -81,3 +81,33 @@ def test_cell_index_uses_double_division(spark):
     df = spark.createDataFrame([(-73.93, 40.51)], "x double, y double")
     row = df.select(cell_index(F.col("x"), 0.01).alias("cx"), cell_index(F.col("y"), 0.01).alias("cy")).first()
     assert (row["cx"], row["cy"]) == (-7394, 4050)
+
+
+def test_character_check_accepts_exactly_the_number_pattern(spark):
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from hotgrid.functions.parsing import NUMBER_PATTERN, finite_number
+
+    texts = st.text(alphabet="0123456789.+-eEdNaIfx ", min_size=0, max_size=8)
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(texts, min_size=50, max_size=200))
+    def check(batch):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
+        staged = with_point(df.withColumn("p", F.concat(F.col("t"), F.lit(",0"))), "p")
+        got = {r["i"]: r["x"] for r in staged.collect()}
+        for i, t in enumerate(batch):
+            trimmed = t.strip(" ")
+            expected = re.match(NUMBER_PATTERN, trimmed) is not None
+            if expected:
+                try:
+                    expected = abs(float(trimmed)) < float("inf")
+                except ValueError:
+                    expected = False
+            assert (got[i] is not None) == expected, repr(t)
+
+    check()
+    assert finite_number(F.lit("1.5")) is not None

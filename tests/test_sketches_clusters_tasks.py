@@ -6,7 +6,6 @@ import math
 import pytest
 
 from hotgrid.plans import approx, approx_sql, clusters, forecast, hotcells_sql, spatial, tasks
-from hotgrid.plans.hotcells import grid_counts
 from tests.conftest import duck_for
 
 
