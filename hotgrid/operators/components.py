@@ -43,11 +43,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge joins a node to a parent that has no parent, and each node has one parent."""
-    parents_with_parents = edges.select(F.col("v").alias("u")).distinct().join(edges.select("u").distinct(), "u")
-    if parents_with_parents.limit(1).count() > 0:
-        return False
-    return edges.groupBy("u").count().where(F.col("count") > 1).limit(1).count() == 0
+    """True when every node has at most one parent and no parent has a parent of its own.
+
+    One aggregation per node: how many parents it has and whether it is a parent.
+    """
+    roles = edges.select(F.col("u").alias("n"), F.lit(1).alias("parents"), F.lit(False).alias("is_parent")).unionByName(
+        edges.select(F.col("v").alias("n"), F.lit(0).alias("parents"), F.lit(True).alias("is_parent"))
+    )
+    per_node = roles.groupBy("n").agg(F.sum("parents").alias("parents"), F.max("is_parent").alias("is_parent"))
+    broken = per_node.where((F.col("parents") > 1) | ((F.col("parents") >= 1) & F.col("is_parent")))
+    return broken.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:

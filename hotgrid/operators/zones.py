@@ -27,22 +27,32 @@ def zone_matches(points: DataFrame, zones: DataFrame, **join_options) -> DataFra
     return range_join(points, zone_boxes(zones), **join_options)
 
 
-def count_in_zones(points: DataFrame, zones: DataFrame, by: list[str] | None = None, **bucket_options) -> DataFrame:
-    """Pickups (rows of `points`: `x, y, [by...]`) per zone text and `by` columns: `rectangle, [by...], count`.
+def count_in_rectangles(points: DataFrame, rects: DataFrame, keys: list[str], by: list[str] | None = None,
+                        count: str = "count", **bucket_options) -> DataFrame:
+    """Point rows (`x, y, [by...]`) inside each rectangle (carrying a box), per `keys` and `by` columns.
 
-    With a zone table small enough to broadcast, points stream through a
+    With a rectangle table small enough to broadcast, points stream through a
     broadcast hash join and are counted map-side: no shuffle of points at
     all. Otherwise identical locations are first counted per task and then
     merged, so a location holding a large share of all rows (a taxi stand)
     becomes one weighted row before the shuffle join on bucket keys.
     """
     by = by or []
-    bucketed = bucket_rectangles(zone_boxes(zones), **bucket_options)
+    bucketed = bucket_rectangles(rects, **bucket_options)
     if bucketed.broadcast:
-        return zone_counts(join_bucketed(points.select("x", "y", *by), bucketed), by)
+        matched = join_bucketed(points.select("x", "y", *by), bucketed)
+        return matched.groupBy(*keys, *by).agg(F.count(F.lit(1)).alias(count))
     located = points.groupBy("x", "y", *by).agg(F.count(F.lit(1)).alias("_weight"))
     matched = join_bucketed(located, bucketed)
-    return matched.groupBy("rectangle", *by).agg(F.sum("_weight").cast("long").alias("count"))
+    return matched.groupBy(*keys, *by).agg(F.sum("_weight").cast("long").alias(count))
+
+
+def count_in_zones(points: DataFrame, zones: DataFrame, by: list[str] | None = None, **bucket_options) -> DataFrame:
+    """Pickups (rows of `points`: `x, y, [by...]`) per zone text and `by` columns: `rectangle, [by...], count`.
+
+    See `count_in_rectangles`; zones are keyed by their rectangle text.
+    """
+    return count_in_rectangles(points, zone_boxes(zones), ["rectangle"], by, **bucket_options)
 
 
 def zone_counts(matches: DataFrame, by: list[str] | None = None) -> DataFrame:

@@ -87,16 +87,15 @@ def postal_area_parse(spark: SparkSession, data_dir: str, out_dir: str | None =
 def file_quality(trips: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct ids and lines, distinct ids per status, and late ok lines.
 
-    Three aggregations: per line_id (copies collapse), per file line, per
-    file. The rows are shuffled once, on (source_file, line_no), which
-    clusters both of the first two aggregations; the per-file step then
-    merges partial counts only, so a file holding a large share of all rows
-    does not land whole in one task.
+    Three aggregations, each over fewer rows than the one before: per line_id
+    (copies collapse), per file line, per file. Each reduces its rows in the
+    task before the shuffle, so neither a group of copies nor a file holding
+    a large share of all rows lands whole in one task.
     """
     parsed = parse_trip_lines(trips).select(
         "source_file", "line_no", "line_id", "status",
         ((F.col("status") == "ok") & (F.col("received_at") > F.col("pickup_time") + F.expr(LATE_AFTER))).alias("late"),
-    ).repartition("source_file", "line_no")
+    )
     per_id = parsed.groupBy("source_file", "line_no", "line_id").agg(
         F.count(F.lit(1)).alias("rows"), F.first("status").alias("status"), F.max("late").alias("late")
     )

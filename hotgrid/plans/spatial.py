@@ -11,6 +11,7 @@ from hotgrid.functions.parsing import with_point, with_rectangle_box
 from hotgrid.functions.sql import register_sql_functions
 from hotgrid.operators.filters import distance_filter, range_filter
 from hotgrid.operators.joins import distance_join, range_join, valid_distance
+from hotgrid.operators.zones import count_in_rectangles
 from hotgrid.sources.sinks import count_report, write_count_report
 from hotgrid.sources.storage import fresh_dir
 from hotgrid.sources.tables import read_landmarks, read_postal_areas
@@ -92,8 +93,7 @@ def area_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landmark rows inside each postal area that holds any: `area_id, rectangle, points`."""
     points = _landmarks(spark, data_dir).select("x", "y")
     areas = typed_rectangles(read_postal_areas(spark, data_dir))
-    pairs = range_join(points, areas)
-    return pairs.groupBy("area_id", "rectangle").agg(F.count(F.lit(1)).alias("points"))
+    return count_in_rectangles(points, areas, ["area_id", "rectangle"], count="points")
 
 
 def neighbor_counts(points: DataFrame, distance: float) -> DataFrame:
