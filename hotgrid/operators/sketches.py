@@ -47,7 +47,7 @@ def heavy_hitters(df: DataFrame, item: str, min_share: float, slack: float = 0.5
     (at most 1 / support counters per task) proposes candidates at
     `slack * min_share` support, so no item above `min_share` is missed; then
     one pass counts the candidates exactly. The candidate list is bounded by
-    1 / support entries, which is what is read to the driver.
+    1 / support entries, which is what is read into the Spark driver.
     """
     support = max(min_share * slack, 1e-4)
     found = df.select(item).freqItems([item], support).first()

@@ -1,4 +1,4 @@
-"""Exact reference SQL (DuckDB) for the sketch jobs in `approx.py`.
+"""Exact SQL (DuckDB) for the sketch jobs in `approx.py`.
 
 The jobs return estimates; these queries give the exact figures that the
 estimates must lie close to (see the tolerances in the tests).

@@ -1,4 +1,4 @@
-"""Brute-force reference SQL (DuckDB) for the hot-cell jobs in `hotcells.py`.
+"""Brute-force SQL (DuckDB) for the hot-cell jobs in `hotcells.py`.
 
 Neighbourhoods are found by a self-join on |dx|, |dy|, |dz| <= 1, and the
 full grid is enumerated explicitly.

@@ -1,4 +1,4 @@
-"""Brute-force reference SQL (DuckDB) for the hot-zone jobs in `hotzones.py`."""
+"""Brute-force SQL (DuckDB) for the hot-zone jobs in `hotzones.py`."""
 
 from hotgrid.plans.sql_fragments import boxes_cte, inside, parsed_trips_cte
 

@@ -1,4 +1,4 @@
-"""Brute-force reference SQL (DuckDB) for the ingest and quality jobs in `ingest.py`."""
+"""Brute-force SQL (DuckDB) for the ingest and quality jobs in `ingest.py`."""
 
 from hotgrid.plans.sql_fragments import boxes_cte, parsed_trips_cte, points_cte
 

@@ -1,4 +1,4 @@
-"""Brute-force reference SQL (DuckDB) for the jobs in `pickups.py`, with their default parameters."""
+"""Brute-force SQL (DuckDB) for the jobs in `pickups.py`, with their default parameters."""
 
 from hotgrid.plans.sql_fragments import boxes_cte, distance, inside, parsed_trips_cte, points_cte
 

@@ -1,4 +1,4 @@
-"""Brute-force reference SQL (DuckDB) for the spatial jobs in `spatial.py`.
+"""Brute-force SQL (DuckDB) for the spatial jobs in `spatial.py`.
 
 Joins are nested loops over the parsed tables; parameters are the jobs' defaults.
 """

@@ -1,6 +1,6 @@
-"""Shared pieces of the brute-force reference SQL (DuckDB dialect).
+"""Shared pieces of the brute-force SQL (DuckDB dialect).
 
-The reference queries state each job's result with plain nested-loop SQL over
+The brute-force queries state each job's result with plain nested-loop SQL over
 the same tables (registered as views under their table names), sharing no
 bucketing logic with the Spark code. They parse text with the same rules:
 a number is a plain decimal with optional sign and exponent, and a pickup
@@ -108,7 +108,7 @@ def distance(a: str, b: str) -> str:
 
 
 def cells_cte(z_expr: str = "dayofmonth(pickup_time)") -> str:
-    """CTE `grid_cells_of_trips`: each valid pickup row's cell (copies kept), clipped to the study grid."""
+    """CTE `trip_cells`: each valid pickup row's cell (copies kept), not yet clipped to the grid."""
     return f"""
 trip_cells AS (
   SELECT line_id, pickup_time,

@@ -2,7 +2,7 @@
 
 A task request names a task (case-insensitive), its arguments (table names
 first, then a rectangle, a point or a distance) and an output folder. The
-request list is a small command queue, so it is read to the driver; the
+request list is a small command queue, so it is read into the Spark driver; the
 tasks themselves run as Spark jobs over the named tables. A failing task is
 reported as 'error' and does not stop the ones after it.
 """

@@ -1,4 +1,4 @@
-"""Ingest, quality, dedup and pickup-filter jobs against their reference SQL."""
+"""Ingest, quality, dedup and pickup-filter jobs against their brute-force SQL."""
 
 import pytest
 
@@ -20,7 +20,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_brute_force_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), duck_for(data_dir), sql)
