@@ -66,7 +66,13 @@ def zones_by_rectangle(counts: DataFrame) -> DataFrame:
 
 
 def rank_zones(counts: DataFrame) -> DataFrame:
-    """Add `rank`: 1 for the highest count, ties by rectangle text ascending."""
+    """Add `rank`: 1 for the highest count, ties by rectangle text ascending.
+
+    A global rank needs one ordered pass, so it runs in a single task: the
+    input has one row per distinct zone text of the zone file, a dimension
+    table that does not grow with the trips. Use `top_zones` for a top-k
+    over larger inputs.
+    """
     from pyspark.sql import Window
 
     order = Window.orderBy(F.desc("count"), F.asc("rectangle"))
