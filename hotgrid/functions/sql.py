@@ -9,7 +9,9 @@ join written with them is still a nested loop; large joins should use
     ST_Contains(rectangle STRING, point STRING) -> BOOLEAN
     ST_Within(point1 STRING, point2 STRING, distance DOUBLE) -> BOOLEAN
 
-Both return false, never null, for null or malformed text.
+Both return false, never null, for null or malformed text; a distance that
+is not a finite number above zero matches nothing (Spark orders NaN above
+every number, so it is excluded explicitly).
 """
 
 from __future__ import annotations
@@ -41,7 +43,8 @@ _STATEMENTS = [
                             hotgrid_point_x(point), hotgrid_point_y(point))""",
     """CREATE OR REPLACE TEMPORARY FUNCTION hotgrid_within(x1 DOUBLE, y1 DOUBLE, x2 DOUBLE, y2 DOUBLE,
         distance DOUBLE) RETURNS BOOLEAN
-    RETURN coalesce(distance > 0 AND sqrt((x1 - x2) * (x1 - x2) + (y1 - y2) * (y1 - y2)) <= distance, false)""",
+    RETURN coalesce(distance > 0 AND distance < double('Infinity')
+                    AND sqrt((x1 - x2) * (x1 - x2) + (y1 - y2) * (y1 - y2)) <= distance, false)""",
     """CREATE OR REPLACE TEMPORARY FUNCTION ST_Within(point1 STRING, point2 STRING, distance DOUBLE) RETURNS BOOLEAN
     RETURN hotgrid_within(hotgrid_point_x(point1), hotgrid_point_y(point1),
                           hotgrid_point_x(point2), hotgrid_point_y(point2), distance)""",
