@@ -55,5 +55,10 @@ NYC_GRID_DAY_OF_YEAR = Grid(z_range=(1, 366), time_axis="day_of_year")
 
 
 def cell_index(coordinate: Column, step: float) -> Column:
-    """Integer index of the grid line at or below `coordinate`."""
-    return F.floor(coordinate / F.lit(float(step))).cast("int")
+    """Integer index of the grid line at or below `coordinate`.
+
+    A coordinate too far out for a 32-bit index (beyond about 2e7 degrees
+    with 0.01-degree cells) gets a null index instead of failing the job;
+    such a cell lies outside every grid.
+    """
+    return F.floor(coordinate / F.lit(float(step))).try_cast("int")

@@ -111,3 +111,17 @@ def test_character_check_accepts_exactly_the_number_pattern(spark):
 
     check()
     assert finite_number(F.lit("1.5")) is not None
+
+
+def test_far_out_points_do_not_fail_cell_assignment(spark):
+    from hotgrid.functions.cells import NYC_GRID
+    from hotgrid.operators.hotcells import assign_cells, cell_counts, clip_cells
+
+    # Made-up pickups: one regular, one with a longitude far beyond any real one.
+    df = spark.createDataFrame(
+        [(1, -73.985, 40.755, "2009-01-15 10:00:00"), (2, 1e12, 40.755, "2009-01-15 10:00:00")],
+        "line_id long, x double, y double, t string",
+    ).selectExpr("line_id", "x", "y", "CAST(t AS TIMESTAMP_NTZ) AS pickup_time")
+    cells = {r["line_id"]: r["x"] for r in assign_cells(df, NYC_GRID).collect()}
+    assert cells == {1: -7399, 2: None}
+    assert [tuple(r) for r in cell_counts(clip_cells(assign_cells(df, NYC_GRID))).collect()] == [(-7399, 4075, 15, 1)]
