@@ -126,7 +126,7 @@ def landmark_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landmark rows per one-degree square `gx = floor(x), gy = floor(y)`."""
     points = _landmarks(spark, data_dir)
     return points.groupBy(
-        F.floor("x").cast("int").alias("gx"), F.floor("y").cast("int").alias("gy")
+        F.floor("x").try_cast("int").alias("gx"), F.floor("y").try_cast("int").alias("gy")
     ).agg(F.count(F.lit(1)).alias("points"))
 
 
