@@ -1,0 +1 @@
+"""Column expressions: text parsing, grid cells and SQL functions."""

@@ -1,0 +1 @@
+"""DataFrame operators: joins, filters, cell statistics, zones, dedup, sketches, components."""

@@ -1,0 +1 @@
+"""Readers, writers and the shared work folder."""
