@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotgrid.functions.cells import NYC_GRID, Grid, cell_index
+from hotgrid.functions.cells import NYC_GRID, NYC_GRID_DAY_OF_YEAR, Grid, cell_index
 from hotgrid.operators.joins import attach_one_row
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
@@ -42,8 +42,6 @@ def assign_cells(pickups: DataFrame, grid: Grid = NYC_GRID, x: str = "x", y: str
 
 def assign_cells_by_day_of_year(pickups: DataFrame, x: str = "x", y: str = "y", ts: str = "pickup_time") -> DataFrame:
     """`assign_cells` on the day-of-year grid: z runs 1..366, so months stay apart."""
-    from hotgrid.functions.cells import NYC_GRID_DAY_OF_YEAR
-
     return assign_cells(pickups, NYC_GRID_DAY_OF_YEAR, x, y, ts)
 
 

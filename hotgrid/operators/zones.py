@@ -7,7 +7,7 @@ lines of the zone file is two zone rows, so each pickup inside it counts twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotgrid.functions.parsing import with_rectangle_box
@@ -73,8 +73,6 @@ def rank_zones(counts: DataFrame) -> DataFrame:
     table that does not grow with the trips. Use `top_zones` for a top-k
     over larger inputs.
     """
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.desc("count"), F.asc("rectangle"))
     return counts.withColumn("rank", F.row_number().over(order).cast("int"))
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.operators.dedup import first_delivery
+from hotgrid.operators.joins import range_join
 from hotgrid.operators.trips import one_row_per_line_id, pickup_points, valid_pickups
 from hotgrid.operators.zones import (
     count_in_zones,
     duplicate_zone_lines as zone_duplicates,
     rank_zones,
     top_zones,
+    zone_boxes,
     zone_matches,
     zones_by_rectangle,
 )
@@ -114,9 +116,6 @@ def zone_membership(points: DataFrame, zones: DataFrame) -> DataFrame:
     the partitioning the deduplication already created, so no second shuffle
     or second scan of the trips is needed.
     """
-    from hotgrid.operators.zones import zone_boxes
-    from hotgrid.operators.joins import range_join
-
     matches = range_join(points, zone_boxes(zones.select("zone_row", "rectangle")), how="left")
     return matches.groupBy("line_id").agg(
         F.first("x").alias("x"), F.first("y").alias("y"), F.count("zone_row").alias("zones")
