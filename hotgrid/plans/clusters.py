@@ -68,25 +68,35 @@ def hot_cell_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def proximity_clusters(points: DataFrame, distance: float) -> DataFrame:
     """Single-linkage clusters of points (`point_id, x, y`) chained by `distance`.
 
-    Rows at one location are one node (keyed by their smallest point_id), so
-    repeated points add no edges. Adds `cluster_id` (smallest point_id in the
+    Two reductions keep the graph small. Rows at one location are one node,
+    so repeated points add no edges. And locations in the same grid square of
+    side distance/2 are always within `distance` of each other (the square's
+    diagonal is about 0.71 x distance), so each square is one node, keyed by
+    its smallest point_id; only pairs of squares with at least one close pair
+    of locations become edges. Adds `cluster_id` (smallest point_id in the
     cluster) and `cluster_size` (rows in the cluster).
     """
     ensure_checkpoint_dir(points.sparkSession)
-    locations = (
-        points.groupBy("x", "y").agg(F.min("point_id").alias("loc"), F.count(F.lit(1)).alias("copies"))
-        .checkpoint(eager=True)
-    )
-    if valid_distance(distance):
-        left = locations.select(F.col("loc").alias("src"), F.col("x").alias("left_x"), F.col("y").alias("left_y"))
-        right = locations.select(F.col("loc").alias("dst"), F.col("x").alias("right_x"), F.col("y").alias("right_y"))
-        edges = distance_join(left, right, distance).where(F.col("src") < F.col("dst")).select("src", "dst")
+    locations = points.groupBy("x", "y").agg(F.min("point_id").alias("loc"), F.count(F.lit(1)).alias("copies"))
+    if not valid_distance(distance):
+        located = locations.select("x", "y", "copies", F.col("loc").alias("cluster_id"))
+    else:
+        side = F.lit(float(distance) / 2.0)
+        squared = locations.withColumn("sx", F.floor(F.col("x") / side)).withColumn("sy", F.floor(F.col("y") / side))
+        squares = squared.groupBy("sx", "sy").agg(F.min("loc").alias("square"))
+        placed = squared.join(squares, ["sx", "sy"]).select("x", "y", "copies", "square").checkpoint(eager=True)
+        left = placed.select(F.col("square").alias("src"), F.col("x").alias("left_x"), F.col("y").alias("left_y"))
+        right = placed.select(F.col("square").alias("dst"), F.col("x").alias("right_x"), F.col("y").alias("right_y"))
+        edges = (
+            distance_join(left, right, distance)
+            .where(F.col("src") < F.col("dst"))
+            .select("src", "dst")
+            .distinct()
+        )
         labels = connected_components(edges)
-        located = locations.join(labels, locations["loc"] == labels["node"], "left").select(
-            "x", "y", "copies", F.coalesce(F.col("component"), F.col("loc")).alias("cluster_id")
+        located = placed.join(labels, placed["square"] == labels["node"], "left").select(
+            "x", "y", "copies", F.coalesce(F.col("component"), F.col("square")).alias("cluster_id")
         )
-    else:
-        located = locations.select("x", "y", "copies", F.col("loc").alias("cluster_id"))
     sizes = located.groupBy("cluster_id").agg(F.sum("copies").cast("long").alias("cluster_size"))
     return points.join(located.join(sizes, "cluster_id"), ["x", "y"]).select("point_id", "cluster_id", "cluster_size")
 

@@ -144,3 +144,21 @@ def test_forecast_beats_flat_baseline_on_held_out_weeks(spark, sf01):
     rows = forecast.cell_demand_forecast(spark, sf01)
     assert rows.count() == 81 * 41 * 7
     assert rows.where("predicted_pickups < 0").count() == 0
+
+
+def test_proximity_clusters_chains_and_blobs(spark):
+    import random
+
+    rng = random.Random(5)
+    # Made-up points: a chain spaced just under the distance, a dense blob, repeats and strays.
+    pts = [(i, i * 0.95, 0.0) for i in range(12)]
+    pts += [(100 + i, 20 + rng.uniform(0, 0.4), 20 + rng.uniform(0, 0.4)) for i in range(40)]
+    pts += [(200, 20.1, 20.1), (201, 20.1, 20.1), (202, 50.0, 50.0), (203, 50.0, 51.0), (204, 50.0, 52.0001)]
+    pts += [(300 + i, rng.uniform(-30, -20), rng.uniform(-30, -20)) for i in range(60)]
+    df = spark.createDataFrame(pts, "point_id long, x double, y double")
+    got = set(map(tuple, clusters.proximity_clusters(df, 1.0).collect()))
+    linked = [(a[0], b[0]) for i, a in enumerate(pts) for b in pts[i + 1:]
+              if math.sqrt((a[1] - b[1]) ** 2 + (a[2] - b[2]) ** 2) <= 1.0]
+    groups = _union_find([p[0] for p in pts], linked)
+    assert got == {(pid, min(m), len(m)) for m in groups.values() for pid in m}
+    assert {r[0]: r[1] for r in got}[11] == 0
