@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hotgrid.functions.cells import NYC_GRID, Grid
 from hotgrid.operators.components import connected_components
 from hotgrid.operators.hotcells import neighbor_pairs
-from hotgrid.operators.joins import distance_join, valid_distance
+from hotgrid.operators.joins import broadcast_if_small, distance_join, valid_distance
 from hotgrid.plans.hotcells import significant_hot_cells
 from hotgrid.plans.spatial import typed_points
 from hotgrid.sources.storage import ensure_checkpoint_dir
@@ -98,7 +98,10 @@ def proximity_clusters(points: DataFrame, distance: float) -> DataFrame:
             "x", "y", "copies", F.coalesce(F.col("component"), F.col("square")).alias("cluster_id")
         )
     sizes = located.groupBy("cluster_id").agg(F.sum("copies").cast("long").alias("cluster_size"))
-    return points.join(located.join(sizes, "cluster_id"), ["x", "y"]).select("point_id", "cluster_id", "cluster_size")
+    # One row per location: broadcast when its checked size allows, so the
+    # point rows are not shuffled and a much-repeated location stays spread out.
+    per_location = broadcast_if_small(located.join(sizes, "cluster_id"))
+    return points.join(per_location, ["x", "y"]).select("point_id", "cluster_id", "cluster_size")
 
 
 def landmark_proximity_clusters(spark: SparkSession, data_dir: str, distance: float = 0.005) -> DataFrame:

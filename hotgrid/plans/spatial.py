@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hotgrid.functions.parsing import with_point, with_rectangle_box
 from hotgrid.functions.sql import register_sql_functions
 from hotgrid.operators.filters import distance_filter, range_filter
-from hotgrid.operators.joins import distance_join, range_join, valid_distance
+from hotgrid.operators.joins import broadcast_if_small, distance_join, range_join, valid_distance
 from hotgrid.operators.zones import count_in_rectangles
 from hotgrid.sources.sinks import count_report, write_count_report
 from hotgrid.sources.storage import fresh_dir
@@ -110,6 +110,9 @@ def neighbor_counts(points: DataFrame, distance: float) -> DataFrame:
         .groupBy("left_x", "left_y")
         .agg(F.sum("right_copies").alias("_near"))
     )
+    # One row per location: broadcast when its checked size allows, so the
+    # point rows are not shuffled and a much-repeated location stays spread out.
+    near = broadcast_if_small(near)
     joined = points.join(near, (F.col("x") == F.col("left_x")) & (F.col("y") == F.col("left_y")), "left")
     if not valid_distance(distance):
         return joined.select(*points.columns, F.lit(0).cast("long").alias("neighbors"))
