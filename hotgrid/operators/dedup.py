@@ -25,15 +25,21 @@ FILE_LINE_KEY = ["source_file", "line_no"]
 _COLUMNS = ["line_id", "source_file", "line_no", "received_at", "line"]
 
 
-def first_delivery(trips: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no): the earliest received, ties by smallest line_id."""
-    best = F.min(F.struct("received_at", "line_id", "line")).alias("_first")
+def first_delivery(trips: DataFrame, carry: tuple[str, ...] = ("line",)) -> DataFrame:
+    """One row per (source_file, line_no): the earliest received, ties by smallest line_id.
+
+    Returns `line_id, source_file, line_no, received_at` and the `carry`
+    columns of the chosen row. The choice depends only on the arrival time and
+    the id, so a job that needs only parsed values can parse first and carry
+    those instead of the raw text through the shuffle.
+    """
+    best = F.min(F.struct("received_at", "line_id", *carry)).alias("_first")
     return trips.groupBy(*FILE_LINE_KEY).agg(best).select(
         F.col("_first.line_id").alias("line_id"),
         "source_file",
         "line_no",
         F.col("_first.received_at").alias("received_at"),
-        F.col("_first.line").alias("line"),
+        *[F.col(f"_first.{c}").alias(c) for c in carry],
     )
 
 

@@ -57,6 +57,11 @@ def with_pickup_point(trips: DataFrame, line: str = "line") -> DataFrame:
     return _parse(trips, line, time=False, point=True, status=False)
 
 
+def with_pickup(trips: DataFrame, line: str = "line") -> DataFrame:
+    """Add the pickup time and point, `pickup_time, x, y`, each null where invalid; rows are kept."""
+    return _parse(trips, line, time=True, point=True, status=False)
+
+
 def with_pickup_time(trips: DataFrame, line: str = "line") -> DataFrame:
     """Add the pickup time as TIMESTAMP_NTZ (null when field 1 is not a real time)."""
     return _parse(trips, line, time=True, point=False, status=False)

@@ -20,7 +20,7 @@ from hotgrid.operators.hotcells import (
     top_cells,
     top_cells_per_group,
 )
-from hotgrid.operators.trips import one_row_per_line_id, valid_pickups
+from hotgrid.operators.trips import one_row_per_line_id, valid_pickups, with_pickup
 from hotgrid.sources.sinks import write_single_csv
 from hotgrid.sources.storage import fresh_dir
 from hotgrid.sources.tables import read_trip_lines
@@ -114,8 +114,16 @@ def hot_cell_analysis_full_grid(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def hot_cell_analysis_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 50 cells as above after dropping redelivered and replayed lines."""
-    return hot_cells(first_delivery(read_trip_lines(spark, data_dir)))
+    """Top 50 cells as above after dropping redelivered and replayed lines.
+
+    Lines are parsed first and only the parsed pickup travels through the
+    deduplication shuffle.
+    """
+    parsed = with_pickup(read_trip_lines(spark, data_dir))
+    kept = first_delivery(parsed, carry=("pickup_time", "x", "y"))
+    pickups = kept.where(F.col("pickup_time").isNotNull() & F.col("x").isNotNull())
+    cells = clip_cells(assign_cells(pickups.select("pickup_time", "x", "y"), NYC_GRID), NYC_GRID)
+    return top_cells(gi_star_as_coded(cell_counts(cells), NYC_GRID), 50)
 
 
 def hot_cells_day_of_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.operators.dedup import first_delivery
 from hotgrid.operators.joins import range_join
-from hotgrid.operators.trips import one_row_per_line_id, pickup_points, valid_pickups
+from hotgrid.operators.trips import one_row_per_line_id, pickup_points, valid_pickups, with_pickup_point
 from hotgrid.operators.zones import (
     count_in_zones,
     duplicate_zone_lines as zone_duplicates,
@@ -53,8 +53,10 @@ def hot_zone_analysis(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def hot_zone_analysis_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot zones counting each file line once (redeliveries and replays dropped)."""
-    trips = first_delivery(read_trip_lines(spark, data_dir))
-    return zones_by_rectangle(hot_zones(trips, read_taxi_zones(spark, data_dir)))
+    parsed = with_pickup_point(read_trip_lines(spark, data_dir))
+    points = first_delivery(parsed, carry=("x", "y")).where(F.col("x").isNotNull()).select("x", "y")
+    counts = count_in_zones(points, read_taxi_zones(spark, data_dir).select("zone_row", "rectangle"))
+    return zones_by_rectangle(counts)
 
 
 def hot_zones_by_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
