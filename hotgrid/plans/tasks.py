@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,37 +97,63 @@ def _results(spark: SparkSession, rows: list, count_name: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _spatial_report(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
+class _TypedTables:
+    """Typed point and rectangle tables of one run, parsed once and shared by its tasks.
+
+    Persisted with spill to disk and released when the run ends; a lost
+    cached block is recomputed from the table.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir, self.cache = spark, data_dir, {}
+
+    def points(self, name: str) -> DataFrame:
+        return self._get(name, lambda df: typed_points(df).select("point_id", "x", "y"))
+
+    def rectangles(self, name: str) -> DataFrame:
+        return self._get(name, lambda df: typed_rectangles(df).select("min_x", "min_y", "max_x", "max_y"))
+
+    def _get(self, name: str, typed) -> DataFrame:
+        if name not in self.cache:
+            self.cache[name] = typed(read_table(self.spark, self.data_dir, name)).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.cache[name]
+
+    def release(self) -> None:
+        for df in self.cache.values():
+            df.unpersist()
+
+
+def _spatial_report(tables: _TypedTables, task: Task) -> DataFrame:
     a = task.args
     if task.task == "rangequery":
-        return range_count_report(typed_points(read_table(spark, data_dir, a[0])), a[1])
+        return range_count_report(tables.points(a[0]), a[1])
     if task.task == "rangejoinquery":
-        return range_join_count_report(
-            typed_points(read_table(spark, data_dir, a[0])), typed_rectangles(read_table(spark, data_dir, a[1]))
-        )
+        return range_join_count_report(tables.points(a[0]), tables.rectangles(a[1]))
     if task.task == "distancequery":
-        return distance_count_report(typed_points(read_table(spark, data_dir, a[0])), a[1], _distance(a[2]))
-    return distance_join_count_report(
-        typed_points(read_table(spark, data_dir, a[0])), typed_points(read_table(spark, data_dir, a[1])), _distance(a[2])
-    )
+        return distance_count_report(tables.points(a[0]), a[1], _distance(a[2]))
+    return distance_join_count_report(tables.points(a[0]), tables.points(a[1]), _distance(a[2]))
 
 
 def run_spatial_tasks(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Run the 'spatial' requests in task_id order; write each ok task's count report under `out_root`."""
     rows = []
-    for task in _requests(spark, data_dir, "spatial"):
-        problem = _check(task, SPATIAL_TASKS, SPATIAL_TABLES)
-        if problem is not None:
-            rows.append((task.task_id, task.task, "error", None))
-            continue
-        try:
-            report = _spatial_report(spark, data_dir, task).cache()
-            count = int(report.where(F.col("line") == 2).first()["value"])
-            write_count_report(report, _output(out_root, task.output_path))
-            report.unpersist()
-            rows.append((task.task_id, task.task, "ok", count))
-        except Exception:
-            rows.append((task.task_id, task.task, "error", None))
+    tables = _TypedTables(spark, data_dir)
+    try:
+        for task in _requests(spark, data_dir, "spatial"):
+            problem = _check(task, SPATIAL_TASKS, SPATIAL_TABLES)
+            if problem is not None:
+                rows.append((task.task_id, task.task, "error", None))
+                continue
+            try:
+                report = _spatial_report(tables, task).cache()
+                count = int(report.where(F.col("line") == 2).first()["value"])
+                write_count_report(report, _output(out_root, task.output_path))
+                report.unpersist()
+                rows.append((task.task_id, task.task, "ok", count))
+            except Exception:
+                rows.append((task.task_id, task.task, "error", None))
+    finally:
+        tables.release()
     return _results(spark, rows, "result_count")
 
 
