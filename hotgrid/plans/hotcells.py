@@ -21,7 +21,6 @@ from hotgrid.operators.hotcells import (
     top_cells_per_group,
 )
 from hotgrid.operators.trips import one_row_per_line_id, valid_pickups, with_pickup
-from hotgrid.sources.sinks import write_single_csv
 from hotgrid.sources.storage import fresh_dir
 from hotgrid.sources.tables import read_trip_lines
 
@@ -154,7 +153,12 @@ def read_hot_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HOT_CELLS_CSV_SCHEMA).csv(path)
 
 
-def write_hot_cells(cells: DataFrame, path: str) -> None:
-    """Write top cells as one headerless CSV file `x,y,z,g_score` in rank order."""
-    ordered = cells.select("x", "y", "z", "g_score")
-    write_single_csv(ordered, path, order_by=[F.desc_nulls_last("g_score"), "x", "y", "z"])
+def write_hot_cells(cells: DataFrame, path: str, with_score: bool = True) -> None:
+    """Write top cells as one headerless CSV file `x,y,z,g_score` in rank order.
+
+    With `with_score=False` only `x,y,z` are written, still in rank order.
+    """
+    order = [F.desc_nulls_last("g_score"), "x", "y", "z"]
+    ordered = cells.select("x", "y", "z", "g_score").repartition(1).sortWithinPartitions(*order)
+    columns = ["x", "y", "z", "g_score"] if with_score else ["x", "y", "z"]
+    ordered.select(*columns).write.mode("overwrite").option("header", "false").csv(path)

@@ -44,3 +44,14 @@ def test_count_report(spark, tmp_path):
     write_count_report(count_report("rangequery", spark.range(3).where(F.col("id") > 5)), out)
     files = [p for p in (tmp_path / "report").iterdir() if p.name.startswith("part-")]
     assert files[0].read_text().splitlines() == ["rangequery", "0"]
+
+
+def test_hot_cell_csv_with_and_without_score(spark, tmp_path):
+    from hotgrid.plans.hotcells import write_hot_cells
+
+    cells = spark.createDataFrame([(1, 2, 3, 0.5), (4, 5, 6, 2.5), (7, 8, 9, None)], "x int, y int, z int, g_score double")
+    for with_score, want in ((True, ["4,5,6,2.5", "1,2,3,0.5", "7,8,9,"]), (False, ["4,5,6", "1,2,3", "7,8,9"])):
+        out = tmp_path / f"cells-{with_score}"
+        write_hot_cells(cells, str(out), with_score=with_score)
+        files = [p for p in out.iterdir() if p.name.startswith("part-")]
+        assert files[0].read_text().splitlines() == want
