@@ -106,3 +106,17 @@ def test_zone_counts_same_with_and_without_broadcast(spark):
     inside = sum(1 for x, y, _ in pts if 0 <= x <= 2 and 0 <= y <= 2)
     assert sum(c for r, _, c in fast if r == "0,0,2,2") == 2 * inside
     assert all(r != "2,0,0,2" and r != "bad" for r, _, _ in fast)
+
+
+def test_left_range_join_counts_per_point_across_levels(spark):
+    rng = random.Random(21)
+    points = [(i, rng.uniform(-10, 10), rng.uniform(-10, 10)) for i in range(200)] + [(900, 40.0, 40.0)]
+    rects = [(j, *(lambda x, y: (x, y, x + 0.5, y + 0.5))(rng.uniform(-10, 10), rng.uniform(-10, 10))) for j in range(40)]
+    rects += [(100, -50.0, -50.0, 20.0, 20.0)]
+    p = spark.createDataFrame(points, "pid long, x double, y double")
+    r = spark.createDataFrame(rects, "rid long, min_x double, min_y double, max_x double, max_y double")
+    joined = range_join(p, r, cell_size=0.25, how="left")
+    got = {row["pid"]: row["n"] for row in joined.groupBy("pid").agg(F.count("rid").alias("n")).collect()}
+    want = {pid: sum(1 for _, a, b, c, d in rects if a <= x <= c and b <= y <= d) for pid, x, y in points}
+    assert got == want
+    assert got[900] == 0
