@@ -120,3 +120,23 @@ def test_left_range_join_counts_per_point_across_levels(spark):
     want = {pid: sum(1 for _, a, b, c, d in rects if a <= x <= c and b <= y <= d) for pid, x, y in points}
     assert got == want
     assert got[900] == 0
+
+
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_no_broadcast_when_the_session_disables_it(spark, capsys):
+    p = spark.createDataFrame([(1, 0.5, 0.5)], "pid long, x double, y double")
+    r = spark.createDataFrame([(1, 0.0, 0.0, 1.0, 1.0)], "rid long, min_x double, min_y double, max_x double, max_y double")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = range_join(p, r)
+        assert "BroadcastHashJoin" not in _plan(joined, capsys)
+        assert [(row["pid"], row["rid"]) for row in joined.collect()] == [(1, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in _plan(range_join(p, r), capsys)
