@@ -55,3 +55,15 @@ def test_hot_cell_csv_with_and_without_score(spark, tmp_path):
         write_hot_cells(cells, str(out), with_score=with_score)
         files = [p for p in out.iterdir() if p.name.startswith("part-")]
         assert files[0].read_text().splitlines() == want
+
+
+def test_narrow_scans_are_spread_and_wide_ones_kept(spark, data_root, tmp_path):
+    from hotgrid.sources.tables import read_table, spread_narrow_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = read_table(spark, f"{data_root}/sf0.001", "trip_lines")
+    assert spread_narrow_scan(narrow).rdd.getNumPartitions() == max(narrow.rdd.getNumPartitions(), cores)
+    wide_path = str(tmp_path / "wide")
+    narrow.repartition(cores * 2).write.parquet(wide_path)
+    wide = spark.read.parquet(wide_path)
+    assert spread_narrow_scan(wide) is wide
