@@ -37,7 +37,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotgrid.llm.words import MAX_CACHED_WORDS, flag_likely_members, read_corpus_table
+from hotgrid.llm.words import MAX_CACHED_WORDS, flag_likely_members, read_corpus_table, store_step
 from hotgrid.operators.components import connected_components
 from hotgrid.sources.storage import fresh_dir
 
@@ -168,8 +168,7 @@ def link_similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -
     folder = fresh_dir(spark, "jaccard-join")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+        return store_step(df, f"{folder}/{name}")
 
     common = spark.sparkContext.broadcast(common_shingle_parts(docs, width))
     sketches = stored(docs.mapInPandas(partial(_sketch, common=common, width=width, percent=percent), SKETCH_SCHEMA), "sketches")
@@ -190,14 +189,15 @@ def link_similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -
         return (100 + percent) * overlap >= percent * F.expr(f"{a}.size + {b}.size")
 
     spreads = filled.select(F.col("doc_id").alias("node"), "spread")
-    sets = flag_likely_members(docs, "doc_id", hits.select("node")).where("likely").drop("likely")
-    sets = stored(sets.mapInPandas(partial(_sets, width=width), "doc_id long, members binary"), "sets")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The links among `pairs` (a, b), after the suffix filter and a full comparison."""
         for side in ("a", "b"):
             pairs = pairs.join(spreads.toDF(side, f"spread_{side}"), side)
-        pairs = pairs.mapInPandas(partial(_spread_filter, percent=percent), "a long, b long").distinct()
+        pairs = stored(pairs.mapInPandas(partial(_spread_filter, percent=percent), "a long, b long").distinct(), f"{name}_pairs")
+        asked = pairs.select("a").unionAll(pairs.select("b"))
+        sets = flag_likely_members(docs, "doc_id", asked).where("likely")
+        sets = stored(sets.mapInPandas(partial(_sets, width=width), "doc_id long, members binary"), f"{name}_sets")
         for side in ("a", "b"):
             pairs = pairs.join(sets.toDF(side, f"set_{side}"), side)
         return stored(pairs.mapInPandas(partial(_compare, percent=percent), "a long, b long"), name)

@@ -21,6 +21,18 @@ def is_held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
+def store_step(df: DataFrame, path: str) -> DataFrame:
+    """`df` written to `path` and read from there, with the shuffle files of its job freed.
+
+    Spark deletes shuffle files once the driver's JVM collects the plans that made
+    them, which may be long after a job of many steps has filled the disks.
+    """
+    spark = df.sparkSession
+    df.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def flag_likely_members(df: DataFrame, column: str, members: DataFrame, maps: int = 256) -> DataFrame:
     """`df` with a boolean `likely`: true wherever `column` occurs in `members`, and for few other rows.
 
