@@ -41,7 +41,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm.words import flag_likely_members, read_corpus_table
+from hotgrid.llm.words import flag_likely_members, read_corpus_table, store_step
 from hotgrid.sources.storage import fresh_dir
 
 LENGTH = 100
@@ -160,8 +160,7 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     folder = fresh_dir(spark, "repeated-passages")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+        return store_step(df, f"{folder}/{name}")
 
     def place() -> Column:
         """Orders runs and strings by document and start; one number, unlike a struct, is aggregated by hashing."""
@@ -192,6 +191,7 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     first_strings = first_strings.select(
         first_doc.alias("doc_id"), F.pmod("first", F.lit(1 << 32)).cast("int").alias("start"), F.lit(0).alias("size")
     )
+    first_strings = stored(first_strings, "first_strings")
 
     # A string of a judged run is repeated unless it is listed as a first one.
     marks = (
