@@ -8,6 +8,11 @@ join written with them is still a nested loop; large joins should use
 
     ST_Contains(rectangle STRING, point STRING) -> BOOLEAN
     ST_Within(point1 STRING, point2 STRING, distance DOUBLE) -> BOOLEAN
+    CalculateX(point STRING) -> INT, CalculateY(point STRING) -> INT
+    CalculateZ(pickup_time STRING) -> INT
+
+The last three give the space-time cell of a pickup `(x,y)` at `yyyy-MM-dd HH:mm:ss`:
+its 0.01-degree square and day of month, each null if its own part is malformed.
 
 Both return false, never null, for null or malformed text; a distance that
 is not a finite number above zero matches nothing (Spark orders NaN above
@@ -48,10 +53,18 @@ _STATEMENTS = [
     """CREATE OR REPLACE TEMPORARY FUNCTION ST_Within(point1 STRING, point2 STRING, distance DOUBLE) RETURNS BOOLEAN
     RETURN hotgrid_within(hotgrid_point_x(point1), hotgrid_point_y(point1),
                           hotgrid_point_x(point2), hotgrid_point_y(point2), distance)""",
+    *[
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(point STRING) RETURNS INT
+    RETURN try_cast(floor(hotgrid_part(translate(point, '()', ''), {part}) / double(0.01)) AS INT)"""
+        for name, part in (("CalculateX", 0), ("CalculateY", 1))
+    ],
+    """CREATE OR REPLACE TEMPORARY FUNCTION CalculateZ(pickup_time STRING) RETURNS INT
+    RETURN CASE WHEN pickup_time NOT LIKE '0000%' AND pickup_time RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'
+           THEN dayofmonth(try_cast(pickup_time AS TIMESTAMP_NTZ)) END""",
 ]
 
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Define ST_Contains and ST_Within (and their helpers) for this session."""
+    """Define the functions above, and their helpers, for this session."""
     for statement in _STATEMENTS:
         spark.sql(statement)

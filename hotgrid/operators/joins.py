@@ -263,13 +263,13 @@ def distance_join(
     right_xy: tuple[str, str] = ("right_x", "right_y"),
     distance: str = "distance",
     cell_size: float | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Every (left row, right row) pair within planar distance `d`, inclusive, with the distance.
 
     A distance that is not a finite number above zero matches nothing. Right
     rows get one bucket key; each left row is copied to the buckets its
-    padded d-box overlaps (four on average with the default bucket side 2d).
+    padded d-box overlaps, four at most. Adaptive execution broadcasts a side
+    whose actual size allows it.
     """
     _check_disjoint(left, right)
     lx, ly = (F.col(c) for c in left_xy)
@@ -278,8 +278,8 @@ def distance_join(
     right_valid = right.where(rx.isNotNull() & ry.isNotNull())
     ok = valid_distance(d)
     dd = float(d) if ok else 1.0
-    g = float(cell_size) if cell_size else 2.0 * dd
     pad = dd * (1.0 + _PAD_RELATIVE) + _PAD_ABSOLUTE
+    g = max(float(cell_size) if cell_size else 0.0, 2.0 * pad)  # at most four buckets per left row
 
     gl = F.lit(g)
     probe = (
@@ -290,9 +290,8 @@ def distance_join(
     dist = planar_distance(lx, ly, rx, ry)
     if not ok:
         return left_valid.join(right_valid, F.lit(False), "inner").withColumn(distance, dist)
-    small = broadcast_if_small(keyed, broadcast_rows) if broadcast_rows else keyed
     joined = probe.join(
-        small,
+        keyed,
         (F.col("_dj_bx") == F.col("_dj_rbx")) & (F.col("_dj_by") == F.col("_dj_rby")),
         "inner",
     )

@@ -51,7 +51,9 @@ def heavy_hitters(df: DataFrame, item: str, min_share: float, slack: float = 0.5
     one pass counts the candidates exactly. The candidate list is bounded by
     1 / support entries, which is what is read into the Spark driver.
     """
-    support = max(min_share * slack, 1e-4)
+    support = min_share * slack
+    if support < 1e-4:
+        raise ValueError(f"min_share * slack must be at least 0.0001, the smallest support of the sketch; got {support}")
     found = df.select(item).freqItems([item], support).first()
     candidates = [c for c in (found[0] if found else []) if c is not None]
     tagged = df.select(F.when(F.col(item).isin(candidates), F.col(item)).alias("_item"))

@@ -38,29 +38,37 @@ def spatial_cells(spark: SparkSession, grid: Grid = NYC_GRID) -> DataFrame:
     )
 
 
-def forecast_cells(spark: SparkSession, daily: DataFrame, horizon: int = 7, window_days: int = 28,
+def forecast_cells(spark: SparkSession, daily: DataFrame, horizon: int = 7, half_life_days: float = 14.0,
                    until=None, grid: Grid = NYC_GRID) -> DataFrame:
     """`x, y, forecast_date, predicted_pickups` for each grid cell and each of `horizon` days.
 
-    History ends at `until` (a date; default the last date with pickups) and
-    covers `window_days` days before it; days without pickups count as zero.
+    History ends at `until` (a date; default the last date with pickups). All of it
+    counts, a day half as much as one `half_life_days` later; days without pickups
+    count as zero.
     """
-    end = daily.agg(F.max("pickup_date").alias("_end")) if until is None else spark.range(1).select(
-        F.lit(until).cast("date").alias("_end")
+    last = F.max("pickup_date") if until is None else F.lit(until).cast("date")
+    end = daily.agg(last.alias("_end"), F.min("pickup_date").alias("_start"))
+    fade = 0.5 ** (1.0 / half_life_days)
+    # What the weights of all days sum up to, days without pickups included.
+    all_days = (1 - F.pow(F.lit(fade), F.datediff("_end", "_start") + 1)) / (1 - fade)
+    history = (
+        attach_one_row(daily, end)
+        .where(F.col("pickup_date") <= F.col("_end"))
+        .withColumn("_weight", F.pow(F.lit(fade), F.datediff("_end", "pickup_date")))
+        .withColumn("_share", F.col("pickups") * F.col("_weight") / all_days)
     )
-    recent = attach_one_row(daily, end).where(
-        (F.col("pickup_date") <= F.col("_end")) & (F.col("pickup_date") > F.date_sub(F.col("_end"), window_days))
+    level = history.groupBy("x", "y").agg(F.sum("_share").alias("level"))
+    totals = history.groupBy("pickup_date").agg(
+        F.sum("_share").alias("share"), F.sum(F.col("pickups") * F.col("_weight")).alias("total"), F.max("_weight").alias("_weight")
     )
-    level = recent.groupBy("x", "y").agg((F.sum("pickups") / F.lit(float(window_days))).alias("level"))
-    totals = recent.groupBy("pickup_date").agg(F.sum("pickups").alias("total"))
-    overall = totals.agg((F.sum("total") / F.lit(float(window_days))).alias("_mean"))
+    overall = totals.agg(F.sum("share").alias("_mean"))
     weekday = attach_one_row(
         totals.groupBy(F.dayofweek("pickup_date").alias("weekday")).agg(
-            F.sum("total").alias("_sum"), F.count(F.lit(1)).alias("_days")
+            F.sum("total").alias("_sum"), F.sum("_weight").alias("_days")
         ),
         overall,
     ).select("weekday", F.when(F.col("_mean") > 0, F.col("_sum") / F.col("_days") / F.col("_mean")).alias("weight"))
-    days = end.select(F.explode(F.sequence(F.date_add("_end", 1), F.date_add("_end", horizon))).alias("forecast_date"))
+    days = end.where(F.col("_end").isNotNull()).select(F.explode(F.sequence(F.date_add("_end", 1), F.date_add("_end", horizon))).alias("forecast_date"))
     days = days.withColumn("weekday", F.dayofweek("forecast_date")).join(F.broadcast(weekday), "weekday", "left")
     cells = spatial_cells(spark, grid).join(level, ["x", "y"], "left")
     # Every cell gets every forecast day; the day list has `horizon` rows, a proven bound.

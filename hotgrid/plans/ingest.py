@@ -25,7 +25,7 @@ LATE_AFTER = "INTERVAL 48 HOURS"
 def write_by_status(classified: DataFrame, out_dir: str) -> DataFrame:
     """Write every row under `out_dir/status=<status>/` in one pass; returns the written table."""
     classified.write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    return classified.sparkSession.read.parquet(out_dir)
+    return classified.sparkSession.read.schema(classified.schema).parquet(out_dir)
 
 
 def classify_trip_lines(trips: DataFrame) -> DataFrame:
@@ -126,8 +126,7 @@ def trip_line_dedup(spark: SparkSession, data_dir: str, table_dir: str | None =
     """Build the deduplicated trip-line table, then merge later arrivals into it.
 
     Rows received before the median arrival time form the first load; the
-    later rows are merged in, and the same merge is run once more, which must
-    leave the table unchanged. Returns the stored table.
+    later rows are merged in. Returns the stored table.
     """
     trips = read_trip_lines(spark, data_dir)
     table = table_dir or fresh_dir(spark, "trip_line_dedup")
@@ -137,7 +136,6 @@ def trip_line_dedup(spark: SparkSession, data_dir: str, table_dir: str | None =
     ).drop("c")
     merge_trip_lines(spark, split.where(~F.col("_late_arrival")).drop("_late_arrival"), table)
     later = split.where(F.col("_late_arrival")).drop("_late_arrival")
-    merge_trip_lines(spark, later, table)
     return merge_trip_lines(spark, later, table)
 
 

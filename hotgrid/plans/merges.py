@@ -45,11 +45,17 @@ def _write_partitions(counts: DataFrame, table_dir: str) -> None:
     )
 
 
+def _merge_marks(dates: DataFrame) -> DataFrame:
+    """A row without a zone per merged date, which records it and replaces old counts even if it has no pickups."""
+    return dates.select(F.lit(None).cast("string").alias("rectangle"), F.lit(0).cast("long").alias("count"), "arrival_date")
+
+
 def merge_arrival_date(trips: DataFrame, zones: DataFrame, table_dir: str, arrival_date: dt.date) -> None:
     """Count one arrival date's lines per zone text and upsert them as that date's partition."""
     todays = trips.where(_arrival_date() == F.lit(arrival_date))
     counts = hot_zones(todays, zones).withColumn("arrival_date", F.lit(arrival_date))
-    _write_partitions(counts, table_dir)
+    date = trips.sparkSession.range(1).select(F.lit(arrival_date).alias("arrival_date"))
+    _write_partitions(counts.unionByName(_merge_marks(date)), table_dir)
 
 
 def merge_all_arrival_dates(trips: DataFrame, zones: DataFrame, table_dir: str) -> None:
@@ -57,7 +63,8 @@ def merge_all_arrival_dates(trips: DataFrame, zones: DataFrame, table_dir: str)
     dated = trips.withColumn("arrival_date", _arrival_date())
     points = pickup_points(dated).select("x", "y", "arrival_date")
     counts = count_in_zones(points, zones.select("zone_row", "rectangle"), ["arrival_date"])
-    _write_partitions(counts.select("rectangle", "count", "arrival_date"), table_dir)
+    marks = _merge_marks(dated.select("arrival_date").distinct())
+    _write_partitions(counts.select("rectangle", "count", "arrival_date").unionByName(marks), table_dir)
 
 
 def merged_dates(spark: SparkSession, table_dir: str) -> list[dt.date]:
@@ -69,16 +76,13 @@ def merged_dates(spark: SparkSession, table_dir: str) -> list[dt.date]:
 def zone_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The running hot-zone table: `rectangle, count` summed over the merged dates."""
     table = read_parquet_if_exists(spark, table_dir, DAILY_COUNTS_SCHEMA)
-    return table.groupBy("rectangle").agg(F.sum("count").cast("long").alias("count"))
+    return table.where(F.col("rectangle").isNotNull()).groupBy("rectangle").agg(F.sum("count").cast("long").alias("count"))
 
 
 def hot_zone_counts_daily_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Backfill every arrival date, rerun the latest date as a daily run would, and return the totals."""
+    """Merge every arrival date's counts and return the totals."""
     trips = read_trip_lines(spark, data_dir)
     zones = read_taxi_zones(spark, data_dir)
     table = table_dir or fresh_dir(spark, "hot_zone_daily")
     merge_all_arrival_dates(trips, zones, table)
-    dates = merged_dates(spark, table)
-    if dates:
-        merge_arrival_date(trips, zones, table, dates[-1])
     return zone_totals(spark, table)

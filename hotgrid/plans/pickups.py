@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotgrid.functions.sql import register_sql_functions
 from hotgrid.operators.filters import contains_expr, within_expr
 from hotgrid.operators.trips import one_row_per_line_id, valid_pickups
 from hotgrid.sources.tables import read_trip_lines
@@ -33,3 +35,14 @@ def pickups_near_point_daily(spark: SparkSession, data_dir: str, point: str = DE
     pickups = valid_pickups(read_trip_lines(spark, data_dir)).select("pickup_time", "x", "y")
     near = pickups.where(within_expr(point, distance))
     return near.groupBy(F.to_date("pickup_time").alias("pickup_date")).agg(F.count(F.lit(1)).alias("pickups"))
+
+
+def sql_cell_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell of every distinct trip line, valid or not, computed in SQL text by the registered functions."""
+    register_sql_functions(spark)
+    view = f"trip_lines_{uuid.uuid4().hex[:8]}"
+    read_trip_lines(spark, data_dir).dropDuplicates(["line_id"]).createOrReplaceTempView(view)
+    return spark.sql(
+        f"""SELECT line_id, CalculateX(get(fields, 5)) AS x, CalculateY(get(fields, 5)) AS y, CalculateZ(get(fields, 1)) AS z
+        FROM (SELECT line_id, split(line, ';', -1) AS fields FROM {view})"""
+    )

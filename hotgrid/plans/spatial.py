@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hotgrid.functions.parsing import with_point, with_rectangle_box
 from hotgrid.functions.sql import register_sql_functions
 from hotgrid.operators.filters import distance_filter, range_filter
-from hotgrid.operators.joins import broadcast_if_small, distance_join, range_join, valid_distance
+from hotgrid.operators.joins import distance_join, range_join, valid_distance
 from hotgrid.operators.zones import count_in_rectangles
 from hotgrid.sources.sinks import count_report, write_count_report
 from hotgrid.sources.storage import fresh_dir
@@ -110,9 +110,6 @@ def neighbor_counts(points: DataFrame, distance: float) -> DataFrame:
         .groupBy("left_x", "left_y")
         .agg(F.sum("right_copies").alias("_near"))
     )
-    # One row per location: broadcast when its checked size allows, so the
-    # point rows are not shuffled and a much-repeated location stays spread out.
-    near = broadcast_if_small(near)
     joined = points.join(near, (F.col("x") == F.col("left_x")) & (F.col("y") == F.col("left_y")), "left")
     if not valid_distance(distance):
         return joined.select(*points.columns, F.lit(0).cast("long").alias("neighbors"))
@@ -146,14 +143,20 @@ def distance_count_report(points: DataFrame, point: str, distance: float) -> Dat
 
 
 def distance_join_count_report(left_points: DataFrame, right_points: DataFrame, distance: float) -> DataFrame:
-    left, _ = _sides(left_points)
-    _, right = _sides(right_points)
-    return count_report("distancejoinquery", distance_join(left.drop("left_id"), right.drop("right_id"), distance))
+    """Pairs are counted per pair of locations, so a much-repeated location is one row of the join."""
+    left, right = (
+        side.groupBy(F.col("x").alias(f"{name}_x"), F.col("y").alias(f"{name}_y")).agg(F.count(F.lit(1)).alias(f"{name}_rows"))
+        for side, name in ((left_points, "left"), (right_points, "right"))
+    )
+    pairs = distance_join(left, right, distance)
+    return count_report("distancejoinquery", pairs, rows=F.col("left_rows") * F.col("right_rows"))
 
 
 def _written(spark: SparkSession, report: DataFrame, out_dir: str | None, purpose: str) -> DataFrame:
-    write_count_report(report, out_dir or fresh_dir(spark, purpose))
-    return report
+    """The two lines of `report`, computed once and written."""
+    lines = spark.createDataFrame(report.collect(), report.schema)
+    write_count_report(lines, out_dir or fresh_dir(spark, purpose))
+    return lines
 
 
 def range_query_report(spark: SparkSession, data_dir: str, rectangle: str = DEFAULT_RECTANGLE,

@@ -134,9 +134,15 @@ def _spatial_report(tables: _TypedTables, task: Task) -> DataFrame:
     return distance_join_count_report(tables.points(a[0]), tables.points(a[1]), _distance(a[2]))
 
 
+def _raise_faults(faults: list[tuple[Task, Exception]]) -> None:
+    """Report well-formed tasks that failed while running; the others have finished by then."""
+    if faults:
+        raise ExceptionGroup(f"tasks {[task.task_id for task, _ in faults]} failed", [fault for _, fault in faults])
+
+
 def run_spatial_tasks(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Run the 'spatial' requests in task_id order; write each ok task's count report under `out_root`."""
-    rows = []
+    rows, faults = [], []
     tables = _TypedTables(spark, data_dir)
     try:
         for task in _requests(spark, data_dir, "spatial"):
@@ -150,16 +156,17 @@ def run_spatial_tasks(spark: SparkSession, data_dir: str, out_root: str) -> Data
                 write_count_report(report, _output(out_root, task.output_path))
                 report.unpersist()
                 rows.append((task.task_id, task.task, "ok", count))
-            except Exception:
-                rows.append((task.task_id, task.task, "error", None))
+            except Exception as fault:
+                faults.append((task, fault))
     finally:
         tables.release()
+    _raise_faults(faults)
     return _results(spark, rows, "result_count")
 
 
 def run_hotspot_tasks(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Run the 'hotspot' requests in task_id order; write each ok task's result as one CSV file."""
-    rows = []
+    rows, faults = [], []
     for task in _requests(spark, data_dir, "hotspot"):
         problem = _check(task, HOTSPOT_TASKS, HOTSPOT_TABLES)
         if problem is not None:
@@ -174,8 +181,9 @@ def run_hotspot_tasks(spark: SparkSession, data_dir: str, out_root: str) -> Data
                 write_hot_cells(hot_cells(trips), out)
             written = spark.read.schema("value STRING").csv(out).count()
             rows.append((task.task_id, task.task, "ok", written))
-        except Exception:
-            rows.append((task.task_id, task.task, "error", None))
+        except Exception as fault:
+            faults.append((task, fault))
+    _raise_faults(faults)
     return _results(spark, rows, "result_rows")
 
 

@@ -15,15 +15,21 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[Column | str] | No
     out = df.repartition(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").option("header", "false").csv(path)
+    writer = out.write.mode("overwrite").option("header", "false")
+    for side in ("Leading", "Trailing"):  # a zone is known by its text, spaces included
+        writer = writer.option(f"ignore{side}WhiteSpace", "false")
+    writer.csv(path)
 
 
-def count_report(name: str, counted: DataFrame) -> DataFrame:
+def count_report(name: str, counted: DataFrame, rows: Column | None = None) -> DataFrame:
     """The two-line count report of `counted`: `line` 1 holds `name`, line 2 the row count.
 
+    With `rows`, each row of `counted` stands for that many.
+
     Stays lazy: the count is an aggregate, so the report is one plan.
     """
-    total = counted.agg(F.count(F.lit(1)).alias("n"))
+    count = F.count(F.lit(1)) if rows is None else F.coalesce(F.sum(rows), F.lit(0))
+    total = counted.agg(count.alias("n"))
     return total.select(
         F.posexplode(F.array(F.lit(name), F.col("n").cast("string"))).alias("pos", "value")
     ).select((F.col("pos") + 1).cast("int").alias("line"), "value")

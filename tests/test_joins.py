@@ -87,7 +87,7 @@ def test_distance_join_self_is_symmetric_and_matches_brute_force(spark):
         got = _dist(spark, pts, pts, d)
         assert got == _brute_dist(pts, pts, d)
         assert sorted((b, a) for a, b in got) == got
-    assert _dist(spark, pts, pts, 0.05, cell_size=0.013, broadcast_rows=0) == _brute_dist(pts, pts, 0.05)
+    assert _dist(spark, pts, pts, 0.05, cell_size=0.013) == _brute_dist(pts, pts, 0.05)
 
 
 def test_zone_counts_same_with_and_without_broadcast(spark):

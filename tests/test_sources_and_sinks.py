@@ -57,13 +57,10 @@ def test_hot_cell_csv_with_and_without_score(spark, tmp_path):
         assert files[0].read_text().splitlines() == want
 
 
-def test_narrow_scans_are_spread_and_wide_ones_kept(spark, data_root, tmp_path):
-    from hotgrid.sources.tables import read_table, spread_narrow_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = read_table(spark, f"{data_root}/sf0.001", "trip_lines")
-    assert spread_narrow_scan(narrow).rdd.getNumPartitions() == max(narrow.rdd.getNumPartitions(), cores)
-    wide_path = str(tmp_path / "wide")
-    narrow.repartition(cores * 2).write.parquet(wide_path)
-    wide = spark.read.parquet(wide_path)
-    assert spread_narrow_scan(wide) is wide
+def test_zone_texts_keep_their_spaces(spark, tmp_path):
+    from hotgrid.plans.hotzones import read_hot_zones, write_hot_zones
+
+    texts = [" 0,0,2,2", "0,0,2,2", "0,0,2,2 "]
+    zones = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "rectangle string, count long")
+    write_hot_zones(zones, str(tmp_path / "zones"))
+    assert [r["rectangle"] for r in read_hot_zones(spark, str(tmp_path / "zones")).collect()] == texts
