@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_CACHED_PIECES = 500_000
+MAX_CACHED_PIECES = 1_000_000
 
 LETTERS, DIGITS, OTHER = r"[^\W\d_]", r"\d", r"(?:[^\s\w]|_)"
 CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
@@ -42,7 +42,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(os.path.join(folder, name))
         pattern, self.lower = SPLITS[name]
         self.pieces = re.compile(pattern)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; none for a null or empty text."""
@@ -51,14 +51,14 @@ class TextEncoder:
         cut = [None if not t or NOT_PLAIN.search(t) else self.pieces.findall(t.lower() if self.lower else t) for t in texts]
         new = list({p for pieces in cut if pieces for p in pieces if p not in self.known})
         for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = encoding.ids
+            self.known[piece] = array("I", encoding.ids).tobytes()
         out = []
         for text, pieces in zip(texts, cut, strict=True):
             if pieces is not None:
-                ids = list(chain.from_iterable(map(self.known.__getitem__, pieces)))
+                out.append(np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype=np.uint32))
             else:
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids if text else []
-            out.append(np.array(ids, dtype=np.uint32))
+                out.append(np.array(ids, dtype=np.uint32))
         return out
 
 
