@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.llm.files import new_file, open_store, read_range
-from hotgrid.llm.words import read_corpus_table
+from hotgrid.llm.words import flag_likely_members, read_corpus_table
 from hotgrid.sources.storage import fresh_dir
 
 BLOCK_LINES = 1000
@@ -110,8 +110,11 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:0
         .select("page_id", "sha1", "response_id")
         .distinct()
     )
+    # Only pages that may be revisits take part in the join, so most payloads are shuffled once, by key.
+    flagged = flag_likely_members(pages, "page_id", revisits.select("page_id"))
+    joined = flagged.where("likely").join(revisits, ["page_id", "sha1"], "left")
     ordered = (
-        pages.join(revisits, ["page_id", "sha1"], "left")
+        joined.unionByName(flagged.where("not likely").withColumn("response_id", F.lit(None).cast("long")))
         .withColumn("payload", F.when(F.col("response_id").isNull(), F.col("payload")).otherwise(F.lit(b"")))
         .withColumn("key", key_of("uri"))
         .repartitionByRange("key", "page_id")
