@@ -90,14 +90,13 @@ def fit_subword_softmax(
     `steps` gradient steps. Passages of clean documents stay in the training set,
     so what was once mistaken for toxic is not forgotten.
     """
-    words = [WORD.findall(t.lower()) for t in texts]
-    target = np.array([y for y, w in zip(labels, words, strict=True) if w], dtype=np.int64)
-    words = [w for w in words if w]
+    index: dict[str, int] = {}
+    docs = [np.array([index.setdefault(w, len(index)) for w in WORD.findall(t.lower())], dtype=np.int32) for t in texts]
+    target = np.array([y for y, d in zip(labels, docs, strict=True) if len(d)], dtype=np.int64)
+    docs = [d for d in docs if len(d)]
     if len(set(target.tolist())) < 2:
         return None
-    index: dict[str, int] = {}
-    docs = [np.array([index.setdefault(w, len(index)) for w in doc]) for doc in words]
-    grams = [_gram_buckets(w) for w in index]
+    grams = [np.array(_gram_buckets(w), dtype=np.int32) for w in index]
     lengths = np.array([len(g) for g in grams])
     starts = np.concatenate([[0], np.cumsum(lengths)])
     grams = np.concatenate(grams)
@@ -144,7 +143,7 @@ def fit_subword_softmax(
     return ToxicityModel(influence.astype(np.float32), float(bias[1] - bias[0]))
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500) -> ToxicityModel | None:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 1500) -> ToxicityModel | None:
     """Fit on about `sample_rows` documents of each class of `labels` (doc_id, toxic), texts from `docs`."""
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -152,7 +151,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int =
         return None
     share = F.when(F.col("toxic") == 1, sample_rows / sizes[1]).otherwise(sample_rows / sizes[0])
     picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = docs.select("doc_id", "text").join(picked, "doc_id").where(F.col("text").isNotNull())
+    # The sample is bounded by `sample_rows`, so its ids are broadcast and no text is shuffled.
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where(F.col("text").isNotNull())
     sample = rows.select("text", "toxic", F.xxhash64("doc_id", "text").alias("h")).toPandas().sort_values(["h", "toxic"])
     return fit_subword_softmax(sample["text"].tolist(), sample["toxic"].tolist())
 
