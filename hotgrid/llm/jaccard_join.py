@@ -37,12 +37,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotgrid.llm.words import MAX_CACHED_WORDS, flag_likely_members, read_corpus_table, store_step
+from hotgrid.llm.words import flag_likely_members, read_corpus_table, store_step
 from hotgrid.operators.components import connected_components
 from hotgrid.sources.storage import fresh_dir
 
 RANGES = 64
 COUNTED_DOCS = 2000
+MAX_CACHED_WORDS = 100_000
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_id binary, prefix array<long>, spread binary"
 
 
