@@ -43,18 +43,18 @@ def first_delivery(trips: DataFrame, carry: tuple[str, ...] = ("line",)) -> Data
     )
 
 
-def merge_trip_lines(spark: SparkSession, new_rows: DataFrame, table_dir: str, buckets: int = 64) -> DataFrame:
+def merge_trip_lines(spark: SparkSession, new_rows: DataFrame, table_dir: str, buckets: int = 256) -> DataFrame:
     """Merge `new_rows` into the clean table stored at `table_dir`; returns the stored table.
 
-    The table is partitioned by a hash bucket of the file-line key. Only the
-    buckets that the new rows touch are read, merged and rewritten (dynamic
-    partition overwrite), so a merge costs the size of the arrival and not
-    of the whole table. The merged buckets are checkpointed to the shared
+    The table is partitioned by a hash of the delivered file's name, which a
+    redelivery repeats. Only the buckets of the files in `new_rows` are read,
+    merged and rewritten (dynamic partition overwrite), so a merge costs the
+    size of the arrival and not of the whole table. The merged buckets are checkpointed to the shared
     folder before the overwrite, which cuts their lineage from the files
     being replaced. Rerunning a merge leaves the table unchanged.
     """
     ensure_checkpoint_dir(spark)
-    bucket = F.pmod(F.xxhash64(*FILE_LINE_KEY), F.lit(buckets)).cast("int")
+    bucket = F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("int")
     incoming = first_delivery(new_rows.select(*_COLUMNS)).withColumn("bucket", bucket)
     touched = incoming.select("bucket").distinct()
     stored_schema = T.StructType([*TRIP_LINES_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
@@ -63,7 +63,8 @@ def merge_trip_lines(spark: SparkSession, new_rows: DataFrame, table_dir: str, b
     merged = first_delivery(affected.select(*_COLUMNS).unionByName(incoming.select(*_COLUMNS))).withColumn("bucket", bucket)
     merged = merged.checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(table_dir)
