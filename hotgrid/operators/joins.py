@@ -122,10 +122,11 @@ def bucket_rectangles(
     valid = rects.where(min_x.isNotNull() & min_y.isNotNull() & max_x.isNotNull() & max_y.isNotNull())
     g = cell_size if cell_size is not None else choose_cell_size(valid, box)
     span = g * max(max_cells_per_axis - 2, 1)
-    side = F.greatest(max_x - min_x, max_y - min_y)
+    side = F.least(F.greatest(max_x - min_x, max_y - min_y), F.lit(1e308))  # no infinite sides
+    coarsest = int(1020 - math.log2(g)) // level_step * level_step  # beyond it, a bucket side is no finite number
     level = (
         F.when(side <= F.lit(span), F.lit(0))
-        .otherwise(F.ceil(F.log2(side / F.lit(span)) / F.lit(level_step)) * F.lit(level_step))
+        .otherwise(F.least(F.ceil(F.log2(side / F.lit(span)) / F.lit(level_step)) * F.lit(level_step), F.lit(coarsest)))
         .cast("int")
     )
     leveled = valid.withColumn("_rj_level", level)
