@@ -30,13 +30,18 @@ def approx_cell_count_quantiles(spark: SparkSession, data_dir: str,
 
 
 def distance_join_size(points: DataFrame, distance: float) -> DataFrame:
-    """Number of ordered point pairs within `distance`, self pairs included, as one row `pairs`.
+    """Estimated number of ordered point pairs within `distance`, self pairs included, as one row `pairs`.
 
-    Rows at the same location are merged with their multiplicity first, so
-    the join runs over distinct locations and the count is a sum of
-    products: repeated points never expand into the square of their copies.
+    Points are counted per grid square of side distance/16, and each square
+    stands at the mean of its points. A square meets some 800 others at most,
+    so the work grows with the occupied squares and not with the pairs. Lone
+    points are counted exactly; in dense regions the errors at the rim cancel.
     """
-    locations = points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("copies"))
+    side = F.lit(float(distance) / 16.0 if valid_distance(distance) else 1.0)
+    locations = (
+        points.groupBy(F.floor(F.col("x") / side), F.floor(F.col("y") / side))
+        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count(F.lit(1)).alias("copies"))
+    )
     left = locations.select(F.col("x").alias("left_x"), F.col("y").alias("left_y"), F.col("copies").alias("left_copies"))
     right = locations.select(F.col("x").alias("right_x"), F.col("y").alias("right_y"), F.col("copies").alias("right_copies"))
     pairs = distance_join(left, right, distance)
@@ -47,7 +52,7 @@ def distance_join_size(points: DataFrame, distance: float) -> DataFrame:
 
 
 def approx_distance_join_count(spark: SparkSession, data_dir: str, distance: float = 0.05) -> DataFrame:
-    """Size of the landmark distance self-join, computed without listing its pairs."""
+    """Size of the landmark distance self-join, estimated without listing its pairs."""
     return distance_join_size(typed_points(read_landmarks(spark, data_dir)).select("x", "y"), distance)
 
 
