@@ -3,7 +3,7 @@
 A cell is three integers. x and y index 0.01-degree squares by
 `floor(coordinate / step)`, computed by double division so that 40.51 falls in
 4050 exactly as the divided double says. z is the day of the month (months
-fold together) or, on the day-of-year grid, the day of the year.
+fold together), the day of the year, or the date as days since 1970-01-01.
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ class Grid:
     def time_index(self, ts: Column) -> Column:
         if self.time_axis == "day_of_year":
             return F.dayofyear(ts)
+        if self.time_axis == "date":
+            return F.unix_date(F.to_date(ts))
         return F.dayofmonth(ts)
 
 

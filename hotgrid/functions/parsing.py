@@ -22,6 +22,7 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TRIP_FIELD_SEPARATOR = ";"
 PICKUP_TIME_FIELD = 1
 PICKUP_POINT_FIELD = 5
+DROPOFF_POINT_FIELD = 6
 TRIP_MIN_FIELDS = 6
 
 _INFINITY = float("inf")

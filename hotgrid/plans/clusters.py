@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.functions.cells import NYC_GRID, Grid
+from hotgrid.functions.cells import NYC_GRID, NYC_GRID_DAY_OF_YEAR, Grid
 from hotgrid.operators.components import connected_components
 from hotgrid.operators.hotcells import neighbor_pairs
 from hotgrid.operators.joins import distance_join, valid_distance
@@ -59,10 +59,15 @@ def cell_clusters(cells: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
     )
 
 
-def hot_cell_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_cell_clusters(spark: SparkSession, data_dir: str, grid: Grid = NYC_GRID) -> DataFrame:
     """Significant hot cells (standard Gi* >= 1.96) grouped into contiguous space-time hot spots."""
-    cells = significant_hot_cells(spark, data_dir).select("x", "y", "z", "points_in_cell")
-    return cell_clusters(cells, NYC_GRID)
+    cells = significant_hot_cells(spark, data_dir, grid=grid).select("x", "y", "z", "points_in_cell")
+    return cell_clusters(cells, grid)
+
+
+def hot_cell_clusters_day_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contiguous hot spots on the day-of-year grid, where months stay apart."""
+    return hot_cell_clusters(spark, data_dir, NYC_GRID_DAY_OF_YEAR)
 
 
 def proximity_clusters(points: DataFrame, distance: float) -> DataFrame:

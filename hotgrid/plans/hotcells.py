@@ -138,10 +138,10 @@ def hot_cells_per_month(spark: SparkSession, data_dir: str, k: int = 50) -> Data
     return top_cells_per_group(scores, ["month"], k).select("month", "x", "y", "z", "g_score", "rank")
 
 
-def significant_hot_cells(spark: SparkSession, data_dir: str, threshold: float = 1.96) -> DataFrame:
+def significant_hot_cells(spark: SparkSession, data_dir: str, threshold: float = 1.96, grid: Grid = NYC_GRID) -> DataFrame:
     """Grid cells whose standard Gi* is at least `threshold` (1.96: hot at the 95% level)."""
-    counts = grid_counts(read_trip_lines(spark, data_dir))
-    scores = gi_star_full_grid(spark, counts, NYC_GRID)
+    counts = grid_counts(read_trip_lines(spark, data_dir), grid)
+    scores = gi_star_full_grid(spark, counts, grid)
     return scores.where(F.col("g_score") >= F.lit(threshold)).select("x", "y", "z", "g_score", "points_in_cell")
 
 

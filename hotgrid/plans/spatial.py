@@ -11,6 +11,7 @@ from hotgrid.functions.parsing import with_point, with_rectangle_box
 from hotgrid.functions.sql import register_sql_functions
 from hotgrid.operators.filters import distance_filter, range_filter
 from hotgrid.operators.joins import distance_join, range_join, valid_distance
+from hotgrid.operators.neighbors import nearest_neighbors
 from hotgrid.operators.zones import count_in_rectangles
 from hotgrid.sources.sinks import count_report, write_count_report
 from hotgrid.sources.storage import fresh_dir
@@ -122,6 +123,12 @@ def landmark_neighbor_counts(spark: SparkSession, data_dir: str, distance: float
     return neighbor_counts(points, distance).select("point_id", "neighbors")
 
 
+def nearest_landmarks(spark: SparkSession, data_dir: str, category: str = "hospital", k: int = 3) -> DataFrame:
+    """For each landmark, the `k` nearest landmarks of one category, however far away."""
+    points = _landmarks(spark, data_dir)
+    return nearest_neighbors(points, points.where(F.col("category") == F.lit(category)), k)
+
+
 def landmark_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landmark rows per one-degree square `gx = floor(x), gy = floor(y)`."""
     points = _landmarks(spark, data_dir)
