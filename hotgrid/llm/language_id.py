@@ -38,21 +38,22 @@ UNKNOWN = "und"
 
 @dataclass
 class LanguageModel:
-    """`scores[order][gram]` holds a log frequency per language; order 0 is the whole word."""
+    """`rows[order][gram]` is a row of `scores`, a log frequency per language; order 0 is the whole word."""
 
     languages: list[str]
     priors: np.ndarray
-    scores: list[dict[str, np.ndarray]]
+    rows: list[dict[str, int]]
+    scores: np.ndarray
 
     def word_score(self, word: str) -> np.ndarray:
-        known = self.scores[WHOLE_WORD].get(word)
+        known = self.rows[WHOLE_WORD].get(word)
         if known is not None:
-            return known
+            return self.scores[known]
         for order in range(LONGEST_GRAM, 0, -1):
-            table = self.scores[order]
-            hits = [table[g] for g in _grams(word, order) if g in table]
+            rows = self.rows[order]
+            hits = [rows[g] for g in _grams(word, order) if g in rows]
             if hits:
-                return np.mean(hits, axis=0)
+                return self.scores[hits].sum(axis=0) / len(hits)
         return np.zeros(len(self.languages))
 
 
@@ -88,7 +89,7 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 1500, min_count
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros(0), [{} for _ in range(LONGEST_GRAM + 1)])
+        return LanguageModel([], np.zeros(0), [{} for _ in range(LONGEST_GRAM + 1)], np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, sample_rows / sizes[lang])])
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.try_element_at(share, F.col("lang")) * 1_000_000
     counts = (
@@ -100,13 +101,14 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 1500, min_count
         .where(sum(F.col(f"n{i}") for i in range(len(languages))) >= min_count)
         .toPandas()
     )
-    scores: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM + 1)]
+    rows: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
+    scores = np.zeros((len(counts), len(languages)))
     for order, part in counts.groupby("ord"):
         n = part[[f"n{i}" for i in range(len(languages))]].to_numpy(dtype=np.float64)
-        smoothed = np.log((n + 0.5) / (n.sum(axis=0) + 0.5 * len(n)))
-        scores[order] = dict(zip(part["gram"], smoothed, strict=True))
+        scores[part.index] = np.log((n + 0.5) / (n.sum(axis=0) + 0.5 * len(n)))
+        rows[order] = dict(zip(part["gram"], part.index.tolist(), strict=True))
     total = np.array([sizes[lang] for lang in languages], dtype=np.float64)
-    return LanguageModel(languages, np.log(total / total.sum()), scores)
+    return LanguageModel(languages, np.log(total / total.sum()), rows, scores)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
