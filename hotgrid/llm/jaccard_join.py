@@ -92,10 +92,15 @@ def _common_hashes(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.D
                 yield pd.DataFrame({"kind": kind, "hash": value[common].view(np.int64), "n": count[common]})
 
 
-def common_shingle_parts(docs: DataFrame, width: int, keep: int = 100_000) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """The `keep` most common words and shingles of `docs`: per kind, sorted hashes and their counts."""
+def common_shingle_parts(
+    docs: DataFrame, width: int, path: str, keep: int = 100_000
+) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """The `keep` most common words and shingles of `docs`: per kind, sorted hashes and their counts.
+
+    The counts are stored at `path`, so that the texts are read once for both kinds.
+    """
     counts = docs.select("text").mapInPandas(partial(_common_hashes, width=width), "kind string, hash long, n long")
-    counts = counts.groupBy("kind", "hash").agg(F.sum("n").alias("n"))
+    counts = store_step(counts.groupBy("kind", "hash").agg(F.sum("n").alias("n")), path)
     out = {}
     for kind in ("word", "shingle"):
         top = counts.where(F.col("kind") == kind).orderBy(F.desc("n"), "hash").limit(keep).toPandas()
@@ -171,7 +176,7 @@ def link_similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -
     def stored(df: DataFrame, name: str) -> DataFrame:
         return store_step(df, f"{folder}/{name}")
 
-    common = spark.sparkContext.broadcast(common_shingle_parts(docs, width))
+    common = spark.sparkContext.broadcast(common_shingle_parts(docs, width, f"{folder}/common"))
     sketches = stored(docs.mapInPandas(partial(_sketch, common=common, width=width, percent=percent), SKETCH_SCHEMA), "sketches")
     filled = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = filled.groupBy("set_id").agg(F.min("doc_id").alias("node"))
