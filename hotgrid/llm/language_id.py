@@ -56,6 +56,9 @@ class LanguageModel:
                 return self.scores[hits].sum(axis=0) / len(hits)
         return np.zeros(len(self.languages))
 
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        return np.stack([self.word_score(w) for w in words])
+
 
 def _grams(word: str, order: int) -> list[str]:
     padded = f"<{word}>" if order > 1 else word
@@ -117,7 +120,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        cache = WordScores(model.word_score, len(model.languages))
+        cache = WordScores(model.word_scores, len(model.languages))
         for batch in batches:
             cache.reset_if_full()
             found = [_best_language(text, model, cache) for text in batch["text"]]

@@ -28,17 +28,18 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm.words import WordScores, is_held_out, read_corpus_table
+from hotgrid.llm.words import SCORED_TOGETHER, WordScores, is_held_out, read_corpus_table
 
 WORD = re.compile(r"\w+")
-BUCKETS = 1 << 17
+BUCKET_BITS = 17
+BUCKETS = 1 << BUCKET_BITS
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 GRAM_LENGTHS = (3, 4, 5)
 PASSAGE_WORDS = 6
 DIMENSIONS = 12
@@ -51,14 +52,38 @@ class ToxicityModel:
     influence: np.ndarray
     bias: float
 
-    def word_score(self, word: str) -> float:
-        return float(self.influence[_gram_buckets(word)].mean())
-
-
-def _gram_buckets(word: str) -> list[int]:
-    padded = f"<{word}>"
-    grams = {padded} | {padded[i : i + n] for n in GRAM_LENGTHS for i in range(len(padded) - n + 1)}
-    return [crc32(g.encode("utf-8", "replace")) % BUCKETS for g in sorted(grams)]
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """The mean influence of each word's n-grams, as one column."""
+        buckets, counts = _gram_buckets(words)
+        return (np.add.reduceat(self.influence[buckets], np.cumsum(counts) - counts) / counts)[:, None]
+
+
+def _gram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the n-grams of all `words` and of the words themselves, word by word, and how many each word has."""
+    sizes = np.array([len(w) + 2 for w in words])
+    starts = np.cumsum(sizes) - sizes
+    text = "".join(f"<{w}>" for w in words).encode("utf-32-le", "surrogatepass")
+    codes = np.frombuffer(text, "<u4").astype(np.uint64)
+    place = np.arange(len(codes)) - np.repeat(starts, sizes)
+    left = np.repeat(sizes, sizes) - place
+
+    # One column per n-gram length, for the n-gram that begins at each character; the last is for the word.
+    names = np.zeros((len(codes), len(GRAM_LENGTHS) + 1), dtype=np.uint64)
+    exists = np.zeros(names.shape, dtype=bool)
+    name = np.zeros(len(codes), dtype=np.uint64)
+    padded = np.concatenate([codes, np.zeros(max(GRAM_LENGTHS), dtype=np.uint64)])
+    for n in range(1, max(GRAM_LENGTHS) + 1):
+        name = name * HASH_FACTOR + padded[n - 1 : n - 1 + len(codes)]
+        if n in GRAM_LENGTHS:
+            column = GRAM_LENGTHS.index(n)
+            names[:, column] = name
+            exists[:, column] = left >= n
+    powers = np.cumprod(np.full(sizes.max(), HASH_FACTOR))
+    names[starts, -1] = np.add.reduceat(codes * powers[place], starts)
+    exists[starts, -1] = True
+    chosen = names[exists]
+    buckets = (chosen ^ (chosen >> np.uint64(32))) * HASH_FACTOR >> np.uint64(64 - BUCKET_BITS)
+    return buckets.astype(np.int32), np.add.reduceat(exists.sum(axis=1), starts)
 
 
 def _passage_means(values: np.ndarray) -> np.ndarray:
@@ -96,10 +121,10 @@ def fit_subword_softmax(
     docs = [d for d in docs if len(d)]
     if len(set(target.tolist())) < 2:
         return None
-    grams = [np.array(_gram_buckets(w), dtype=np.int32) for w in index]
-    lengths = np.array([len(g) for g in grams])
+    words = list(index)
+    parts = [_gram_buckets(words[at : at + SCORED_TOGETHER]) for at in range(0, len(words), SCORED_TOGETHER)]
+    grams, lengths = (np.concatenate(p) for p in zip(*parts, strict=True))
     starts = np.concatenate([[0], np.cumsum(lengths)])
-    grams = np.concatenate(grams)
 
     rng = np.random.default_rng(7)
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
@@ -166,7 +191,7 @@ def _text_score(text: str | None, model: ToxicityModel | None, cache: WordScores
 
 def _score_batches(batches: Iterator[pd.DataFrame], shared) -> Iterator[pd.DataFrame]:
     model = shared.value
-    cache = WordScores(model.word_score if model else None, 1)
+    cache = WordScores(model.word_scores if model else None, 1)
     for batch in batches:
         cache.reset_if_full()
         yield batch.drop(columns="text").assign(score=[_text_score(t, model, cache) for t in batch["text"]])
@@ -184,7 +209,7 @@ def keep_clean_documents(docs: DataFrame, model: ToxicityModel | None, threshold
 
     def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = shared.value
-        cache = WordScores(model.word_score if model else None, 1)
+        cache = WordScores(model.word_scores if model else None, 1)
         for batch in texts:
             cache.reset_if_full()
             yield pd.Series([_text_score(t, model, cache) for t in batch], dtype="float64")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_CACHED_WORDS = 400_000
+SCORED_TOGETHER = 4096
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -62,32 +63,35 @@ def flag_likely_members(df: DataFrame, column: str, members: DataFrame, maps: in
     )
 
 
-class WordScores(dict):
-    """Row numbers of words in a growing table of score vectors, each word scored once when first seen.
+class WordScores:
+    """A growing table of score vectors, each distinct word scored once when first seen.
 
     Word frequencies are so uneven that nearly every lookup is a plain
     dictionary hit. `reset_if_full` starts over after MAX_CACHED_WORDS words,
-    which bounds the memory of a long-lived worker.
+    which bounds the memory of a long-lived worker. `score` takes a list of words
+    and returns one row for each.
     """
 
-    def __init__(self, score: Callable[[str], np.ndarray], width: int):
-        super().__init__()
+    def __init__(self, score: Callable[[list[str]], np.ndarray], width: int):
         self.score = score
+        self.known: dict[str, int] = {}
         self.table = np.zeros((1024, width), dtype=np.float64)
 
-    def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = self.score(word)
-        self[word] = row
-        return row
-
     def rows_of(self, words: list[str]) -> np.ndarray:
         """Score vectors of `words`, one row each, in order."""
-        rows = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+        new = list(set(words).difference(self.known))
+        for at in range(0, len(new), SCORED_TOGETHER):
+            self._add(new[at : at + SCORED_TOGETHER])
+        rows = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
         return self.table[rows]
 
+    def _add(self, words: list[str]) -> None:
+        first, end = len(self.known), len(self.known) + len(words)
+        while end > len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[first:end] = self.score(words)
+        self.known.update(zip(words, range(first, end), strict=True))
+
     def reset_if_full(self) -> None:
-        if len(self) > MAX_CACHED_WORDS:
-            self.clear()
+        if len(self.known) > MAX_CACHED_WORDS:
+            self.known.clear()
