@@ -140,25 +140,25 @@ def fit_subword_softmax(
         label = np.repeat([0, 1], [len(clean), len(passages) - len(clean)])
         class_weight = 0.5 / np.bincount(label)
 
-        # One entry per n-gram of each passage, weighted so that a passage is an average of word averages.
+        # A passage is the average of its words and a word that of its n-grams; each distinct word is averaged once.
         sizes = np.array([len(p) for p in passages])
-        flat = np.concatenate(passages)
-        counts = lengths[flat]
-        begins = np.repeat(starts[flat] - np.cumsum(counts) + counts, counts)
-        bucket = grams[begins + np.arange(len(begins))]
+        begins = np.cumsum(sizes) - sizes
         owner = np.repeat(np.arange(len(passages)), sizes)
-        weight = np.repeat(1.0 / (counts * sizes[owner]), counts)
-        owner = np.repeat(owner, counts)
+        used, word = np.unique(np.concatenate(passages), return_inverse=True)
+        counts = lengths[used]
+        firsts = np.cumsum(counts) - counts
+        bucket = grams[np.repeat(starts[used] - firsts, counts) + np.arange(counts.sum())]
         for _ in range(steps):
-            average = np.stack(
-                [np.bincount(owner, weight * vectors[bucket, k], len(passages)) for k in range(DIMENSIONS)], axis=1
-            )
+            means = np.add.reduceat(vectors[bucket], firsts) / counts[:, None]
+            average = np.add.reduceat(means[word], begins) / sizes[:, None]
             logits = average @ layer.T + bias
             error = np.exp(logits - logits.max(axis=1, keepdims=True))
             error /= error.sum(axis=1, keepdims=True)
             error[np.arange(len(label)), label] -= 1
             error *= class_weight[label][:, None]
-            pull = np.stack([np.bincount(bucket, weight * error[owner, k], BUCKETS) for k in (0, 1)], axis=1)
+            shares = (error / sizes[:, None])[owner]
+            pulls = np.stack([np.bincount(word, shares[:, k]) for k in (0, 1)], axis=1) / counts[:, None]
+            pull = np.stack([np.bincount(bucket, np.repeat(pulls[:, k], counts), BUCKETS) for k in (0, 1)], axis=1)
             gradients = (pull @ layer, error.T @ average, error.sum(axis=0))
             for array, seen, gradient in zip((vectors, layer, bias), squares, gradients, strict=True):
                 seen += gradient**2
