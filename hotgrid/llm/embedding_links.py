@@ -17,9 +17,9 @@ that are compared pair by pair in separate tasks. Links are counted where two ve
 meet first and never written out one by one; only a spanning forest of each cell's
 links goes on to the connected components.
 
-Defined results: vectors that are null, zero, of another length than the longest, or
-hold null or non-finite components link with nothing and are kept. Rows that repeat a
-vec_id with an equal vector count as one.
+Defined results: vectors that are null, zero, or hold null or non-finite components
+link with nothing and are kept. Vectors link only with vectors of their own length. Rows
+that repeat a vec_id with an equal vector count as one.
 """
 
 from __future__ import annotations
@@ -142,10 +142,8 @@ def link_embeddings(embeddings: DataFrame, cosine: float = 0.95, **settings) ->
     spark = embeddings.sparkSession
     folder = fresh_dir(spark, "embedding-links")
     embeddings = embeddings.select("vec_id", "embedding")
-    dimensions = embeddings.agg(F.max(F.size("embedding"))).first()[0] or 0
-    hasher = LatticeHash(max(1, dimensions), **settings)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = (F.size("embedding") == dimensions) & finite & F.exists("embedding", lambda x: x != 0)
+    usable = finite & F.exists("embedding", lambda x: x != 0)
     vectors = embeddings.where(usable & F.col("vec_id").isNotNull())
     classes = vectors.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count_distinct("vec_id").alias("copies"))
     classes.write.parquet(f"{folder}/vectors")
@@ -153,30 +151,31 @@ def link_embeddings(embeddings: DataFrame, cosine: float = 0.95, **settings) ->
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                places = hasher.places(_unit(batch["embedding"]))
+            for dimensions, same in batch.groupby(batch["embedding"].map(len)):
+                places = LatticeHash(dimensions, **settings).places(_unit(same["embedding"]))
                 each = places.shape[1] * places.shape[2]
                 yield pd.DataFrame(
                     {
-                        "node": np.repeat(batch["node"].to_numpy(), each),
+                        "node": np.repeat(same["node"].to_numpy(), each),
+                        "dimensions": dimensions,
                         "cell": places.ravel(),
-                        "table": np.tile(np.repeat(np.arange(places.shape[1]), places.shape[2]), len(batch)),
-                        "own": np.tile(np.arange(places.shape[2]) == 0, len(batch) * places.shape[1]),
+                        "table": np.tile(np.repeat(np.arange(places.shape[1]), places.shape[2]), len(same)),
+                        "own": np.tile(np.arange(places.shape[2]) == 0, len(same) * places.shape[1]),
                     }
                 )
 
-    visits = classes.select("node", "embedding").mapInPandas(visit, "node long, cell long, table int, own boolean")
+    visits = classes.select("node", "embedding").mapInPandas(visit, "node long, dimensions int, cell long, table int, own boolean")
     visits.write.parquet(f"{folder}/visits")
     visits = spark.read.schema(visits.schema).parquet(f"{folder}/visits")
-    cells = visits.groupBy("cell", "table").agg(F.count("*").alias("n"), F.max("own").alias("owned")).where("n > 1 and owned")
+    cells = visits.groupBy("dimensions", "cell", "table").agg(F.count("*").alias("n"), F.max("own").alias("owned")).where("n > 1 and owned")
     parts = F.ceil(F.col("n") / PART_ROWS).cast("int")
     part = F.pmod(F.xxhash64("node"), parts).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     meetings = (
-        visits.join(cells, ["cell", "table"])
-        .select("node", "cell", "table", "own", part.alias("part"), parts.alias("parts"))
+        visits.join(cells, ["dimensions", "cell", "table"])
+        .select("node", "dimensions", "cell", "table", "own", part.alias("part"), parts.alias("parts"))
         .select("*", other.alias("other"))
-        .select("node", "cell", "table", "own", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .select("node", "dimensions", "cell", "table", "own", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
     groups = visits.count() // GROUP_ROWS + 1
     meetings = meetings.withColumn("group", F.pmod(F.xxhash64("cell", "low", "high"), F.lit(groups)))
@@ -184,7 +183,7 @@ def link_embeddings(embeddings: DataFrame, cosine: float = 0.95, **settings) ->
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["cell", "table", "low", "high", "node"], ignore_index=True)
         units = _unit(group["embedding"])
-        places = hasher.places(units)
+        places = LatticeHash(units.shape[1], **settings).places(units)
         keys = group[["cell", "table", "low", "high"]].to_numpy()
         cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(group)]
         node, found = group["node"].to_numpy(), []
@@ -195,7 +194,7 @@ def link_embeddings(embeddings: DataFrame, cosine: float = 0.95, **settings) ->
                 found.append(np.stack([node[start + hit], node[start + root[hit]], counts[hit]], axis=1))
         return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 3), np.int64), columns=["node", "root", "links"])
 
-    linked = meetings.join(classes, "node").groupBy("group").applyInPandas(link, "node long, root long, links long")
+    linked = meetings.join(classes, "node").groupBy("dimensions", "group").applyInPandas(link, "node long, root long, links long")
     linked.write.parquet(f"{folder}/linked")
     linked = spark.read.schema(linked.schema).parquet(f"{folder}/linked")
     counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
