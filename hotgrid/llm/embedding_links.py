@@ -8,7 +8,8 @@ each vector also visits the next closest cells of every table. Vectors that meet
 a cell of at least one of them are compared exactly, in double precision.
 
 With the defaults a pair at cosine 0.95 is missed about once in a thousand times,
-closer pairs less often. A cell gathers about one unrelated vector in 4,000. For
+closer pairs less often. Cells shrink as projected distances do in longer vectors,
+so this holds for any length. A cell gathers about one unrelated vector in 4,000. For
 much larger tables raise `blocks`, which divides that share by about 100, and give
 more `tables` to keep the recall.
 
@@ -69,17 +70,18 @@ class LatticeHash:
     tables: int = 8
     blocks: int = 2
     probes: int = 2
-    cell_width: float = 0.3
+    cell_width: float | None = None
 
     def places(self, units: np.ndarray) -> np.ndarray:
         """Cell keys per vector and table: its own cell, then the `probes` next closest ones."""
         rng = np.random.default_rng(11)
         width = 8 * self.blocks
+        cell_width = self.cell_width or 0.3 * np.sqrt(64 / max(self.dimensions, width))
         mixers = rng.integers(1, 1 << 62, (self.tables, width), dtype=np.int64) | 1
         out = np.empty((len(units), self.tables, 1 + self.probes), dtype=np.int64)
         for t in range(self.tables):
             directions = np.linalg.qr(rng.normal(size=(max(self.dimensions, width), width)))[0][: self.dimensions]
-            x = units @ directions / self.cell_width
+            x = units @ directions / cell_width
             own = np.concatenate([nearest_lattice_point(x[:, b : b + 8]) for b in range(0, width, 8)], axis=1)
             keys = (2 * own).astype(np.int64) * mixers[t]  # twice a lattice point is whole
             out[:, t, 0] = keys.sum(axis=1) + t
