@@ -238,14 +238,22 @@ def repaired_turns(conversations: DataFrame, audits: DataFrame) -> DataFrame:
     return _edited_turns(conversations, audits).mapInPandas(_write_turns, "conv string, nth long, role string, text string")
 
 
-def repair_reports(conversations: DataFrame) -> DataFrame:
-    """`audit_conversations` with conv_id in its own type and `repaired_sha256`, over `role:text` of the repaired turns."""
-    conv_id = conversations.schema["conv_id"].dataType
-    audits = store_step(audit_conversations(conversations), f"{fresh_dir(conversations.sparkSession, 'repair')}/audits")
-    digests = _edited_turns(conversations, audits).mapInPandas(_digest_turns, "conv string, repaired_sha256 string")
-    joined = audits.alias("a").join(digests.alias("d"), F.col("a.conv").eqNullSafe(F.col("d.conv")), "left")
+def repair_reports(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """`audit_conversations` with conv_id in its own type and `repaired_sha256`, over `role:text` of the repaired turns.
+
+    `conversations` (conv_id) may name conversations that have no turn left; they are
+    reported as empty ones.
+    """
+    conv_id = turns.schema["conv_id"].dataType
+    audits = store_step(audit_conversations(turns), f"{fresh_dir(turns.sparkSession, 'repair')}/audits")
+    digests = _edited_turns(turns, audits).mapInPandas(_digest_turns, "conv string, repaired_sha256 string")
+    joined = audits.alias("a").join(digests.alias("d"), F.col("a.conv").eqNullSafe(F.col("d.conv")), "left").select("a.*", "repaired_sha256")
+    if conversations is not None:
+        named = conversations.select(F.col("conv_id").cast("string").alias("name")).distinct()
+        joined = named.join(joined, F.col("name").eqNullSafe(F.col("conv")), "left").drop("conv").withColumnRenamed("name", "conv")
     return joined.select(
-        F.col("a.conv").cast(conv_id).alias("conv_id"),
-        *["gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"],
+        F.col("conv").cast(conv_id).alias("conv_id"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")],
+        F.coalesce("audit", F.lit("")).alias("audit"),
         F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
     )
