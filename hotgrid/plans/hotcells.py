@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.functions.cells import NYC_GRID, NYC_GRID_DAY_OF_YEAR, Grid
+from hotgrid.operators.cumulative import cumulative_counts
 from hotgrid.operators.dedup import first_delivery
+from hotgrid.operators.discoveries import false_discovery_cells
 from hotgrid.operators.hotcells import (
     assign_cells,
     cell_counts,
@@ -145,6 +147,17 @@ def significant_hot_cells(spark: SparkSession, data_dir: str, threshold: float =
     return scores.where(F.col("g_score") >= F.lit(threshold)).select("x", "y", "z", "g_score", "points_in_cell")
 
 
+def hot_cells_false_discovery(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
+    """Hot cells by standard Gi* of which at most `share` are expected to be hot by chance."""
+    scores = gi_star_full_grid(spark, grid_counts(read_trip_lines(spark, data_dir)))
+    return false_discovery_cells(scores.select("x", "y", "z", "g_score"), share)
+
+
+def cumulative_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every grid cell with the pickups of all cells up to it on each axis; any block's total follows from eight rows."""
+    return cumulative_counts(spark, grid_counts(read_trip_lines(spark, data_dir)))
+
+
 HOT_CELLS_CSV_SCHEMA = "x INT, y INT, z INT, g_score DOUBLE"
 
 

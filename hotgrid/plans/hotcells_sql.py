@@ -143,3 +143,12 @@ scores AS (
 SELECT month, x, y, z, g_score,
   CAST(row_number() OVER (PARTITION BY month ORDER BY g_score DESC NULLS LAST, x, y, z) AS INTEGER) AS rank
 FROM scores QUALIFY rank <= 50"""
+
+CUMULATIVE_CELL_COUNTS_SQL = _prefix() + _COUNTS.format(grid=_GRID.format(z0=1, z1=31)) + """
+SELECT CAST(gx AS INTEGER) AS x, CAST(gy AS INTEGER) AS y, CAST(gz AS INTEGER) AS z,
+  CAST(coalesce(sum(coalesce(points_in_cell, 0)) OVER (PARTITION BY gy, gz ORDER BY gx), 0) AS BIGINT) AS pickups
+FROM (
+  SELECT gx, gy, gz, sum(points_in_cell) AS points_in_cell
+  FROM range(-7450, -7369) a(gx), range(4050, 4091) b(gy), range(1, 32) c(gz)
+  LEFT JOIN counts ON x = gx AND y <= gy AND z <= gz GROUP BY ALL
+)"""

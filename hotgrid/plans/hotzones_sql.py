@@ -8,7 +8,7 @@ _PREFIX = f"WITH {parsed_trips_cte()},{_ZONES}"
 # All (zone row, trip row) pairs with containment, by a nested loop.
 _PAIRS = """,
 pairs AS (
-  SELECT z.zone_row, z.rectangle, t.line_id, t.pickup_time
+  SELECT z.zone_row, z.rectangle, t.line_id, t.pickup_time, t.received_at
   FROM zone_boxes z JOIN parsed_trips t ON {cond}
 )""".format(cond=inside("z", "t"))
 
@@ -37,6 +37,11 @@ HOT_ZONES_PER_DAY_SQL = _PREFIX + _PAIRS + """
 SELECT rectangle, CAST(pickup_time AS DATE) AS pickup_date, count(*) AS count
 FROM pairs WHERE pickup_time IS NOT NULL GROUP BY 1, 2"""
 
+# Only lines received while their day was open: until three days after its end.
+HOT_ZONES_PER_DAY_ON_TIME_SQL = HOT_ZONES_PER_DAY_SQL.replace(
+    "pickup_time IS NOT NULL", "received_at <= CAST(pickup_time AS DATE) + INTERVAL 4 DAY"
+)
+
 HOT_ZONES_PER_HOUR_SQL = _PREFIX + _PAIRS + """
 SELECT rectangle, CAST(hour(pickup_time) AS INTEGER) AS hour, count(*) AS count
 FROM pairs WHERE pickup_time IS NOT NULL GROUP BY 1, 2"""
