@@ -37,7 +37,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotgrid.llm.words import flag_likely_members, read_corpus_table, store_step
+from hotgrid.llm.words import flag_likely_members, free_kept_caches, read_corpus_table, store_step
 from hotgrid.operators.components import connected_components
 from hotgrid.sources.storage import fresh_dir
 
@@ -52,6 +52,7 @@ class ShingleHasher:
 
     def __init__(self, width: int):
         self.width = width
+        free_kept_caches()
         self.known: dict[bytes, int] = {}
 
     def words(self, text: str | None) -> np.ndarray:

@@ -19,6 +19,8 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
+from hotgrid.llm.words import keep_between_tasks
+
 MAX_CACHED_PIECES = 1_000_000
 
 LETTERS, DIGITS, OTHER = r"[^\W\d_]", r"\d", r"(?:[^\s\w]|_)"
@@ -43,6 +45,7 @@ class TextEncoder:
         pattern, self.lower = SPLITS[name]
         self.pieces = re.compile(pattern)
         self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
+        keep_between_tasks(self.known)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; none for a null or empty text."""

@@ -63,6 +63,20 @@ def flag_likely_members(df: DataFrame, column: str, members: DataFrame, maps: in
     )
 
 
+_KEPT_BETWEEN_TASKS: list[dict] = []
+
+
+def keep_between_tasks(cache: dict) -> None:
+    """Let `cache` outlive its task, until this worker process turns to other work."""
+    _KEPT_BETWEEN_TASKS.append(cache)
+
+
+def free_kept_caches() -> None:
+    """Empty the caches that earlier tasks of this worker process left for their like."""
+    for cache in _KEPT_BETWEEN_TASKS:
+        cache.clear()
+
+
 class WordScores:
     """A growing table of score vectors, each distinct word scored once when first seen.
 
@@ -73,6 +87,7 @@ class WordScores:
     """
 
     def __init__(self, score: Callable[[list[str]], np.ndarray], width: int):
+        free_kept_caches()
         self.score = score
         self.known: dict[str, int] = {}
         self.table = np.zeros((1024, width), dtype=np.float64)

@@ -10,7 +10,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from hotgrid.llm import merkle_manifest, url_filters
+from hotgrid.llm import merkle_manifest, url_filters, words
 from hotgrid.llm.conversation_repair import audit_conversations, cheapest_edits, repair_reports, repaired_turns
 
 
@@ -137,3 +137,10 @@ def test_equal_keys_are_told_apart_by_their_texts(spark, tmp_path, monkeypatch):
     stored_key = url_filters.key_of(url_filters.rule_entry("a", "/"))
     monkeypatch.setattr(url_filters, "key_of", lambda entry: stored_key)
     assert url_filters.look_up(segments, ["1:b/", "1:a/"]) == {"1:a/": "block"}
+
+
+def test_other_work_frees_kept_caches():
+    cache = {"piece": b"1"}
+    words.keep_between_tasks(cache)
+    words.WordScores(lambda new: [[0.0]] * len(new), 1)
+    assert not cache
