@@ -224,6 +224,14 @@ def full_grid_sums(spark: SparkSession, counts: DataFrame, grid: Grid = NYC_GRID
     )
 
 
+def block_changes(counts: DataFrame, grid: Grid = NYC_GRID, by: list[str] | None = None) -> DataFrame:
+    """What `counts` add to the grid: `[by...], x, y, z, points_in_cell, sum_wx` for each cell whose block they touch."""
+    by = by or []
+    near = _spread_to_neighbours(counts, by).where(grid.contains(F.col("x"), F.col("y"), F.col("z")))
+    own = F.sum(F.when(F.col("is_self"), F.col("points_in_cell")).otherwise(F.lit(0)))
+    return near.groupBy(*by, "x", "y", "z").agg(own.alias("points_in_cell"), F.sum("points_in_cell").alias("sum_wx"))
+
+
 def gi_star_full_grid(spark: SparkSession, counts: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
     """Standard Gi* for every grid cell: `x, y, z, g_score, points_in_cell`.
 

@@ -22,6 +22,7 @@ from hotgrid.operators.hotcells import (
     top_cells,
     top_cells_per_group,
 )
+from hotgrid.operators.permutations import permutation_test
 from hotgrid.operators.trips import one_row_per_line_id, valid_pickups, with_pickup
 from hotgrid.sources.storage import fresh_dir
 from hotgrid.sources.tables import read_trip_lines
@@ -158,6 +159,11 @@ def cumulative_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cumulative_counts(spark, grid_counts(read_trip_lines(spark, data_dir)))
 
 
+def hot_cell_permutation_test(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Every grid cell with the chance that as many random cells as its block has hold as many pickups."""
+    return permutation_test(spark, grid_counts(read_trip_lines(spark, data_dir)), seed)
+
+
 HOT_CELLS_CSV_SCHEMA = "x INT, y INT, z INT, g_score DOUBLE"
 
 
