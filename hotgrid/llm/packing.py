@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotgrid.llm.token_files import pack_ids, tokenize, unpack_ids
+from hotgrid.llm.token_files import encoded_documents, pack_ids
 from hotgrid.llm.words import read_corpus_table
 from hotgrid.sources.storage import fresh_dir
 
@@ -108,8 +108,10 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[Pattern]:
     return patterns + [(n, held) for group in open_bins.values() for held, n in group.items()]
 
 
-def write_pieces(tokens: DataFrame, folder: str, capacity: int) -> DataFrame:
-    """Cut `tokens` (doc_id, ids) to pieces of at most `capacity` ids; returns the stored table.
+def write_pieces(
+    docs: DataFrame, folder: str, capacity: int, vocabulary: str = "byte_bpe_50k.json", end_id: int = 0, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode `docs` (doc_id, text) and cut their ids to pieces of at most `capacity`; returns the stored table.
 
     Only the first piece of a document may be shorter. `nth` numbers the pieces
     of one length within one task.
@@ -119,20 +121,19 @@ def write_pieces(tokens: DataFrame, folder: str, capacity: int) -> DataFrame:
         seen: Counter = Counter()
         task = TaskContext.get().partitionId()
         columns = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
-        for batch in batches:
+        for doc_ids, encoded in encoded_documents(batches, vocabulary, end_id, tokenizer_dir):
             rows = []
-            for doc_id, packed in zip(batch["doc_id"], batch["ids"], strict=True):
-                ids = unpack_ids(packed)
+            for doc_id, ids in zip(doc_ids, encoded, strict=True):
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     part = ids[start:end]
                     nth = seen[end - start]
                     seen[end - start] += 1
-                    rows.append((doc_id, piece, start, end - start, crc32(part.astype("<u4").tobytes()), pack_ids(part), task, nth))
+                    rows.append((doc_id, piece, start, end - start, crc32(part.astype("<u4")), pack_ids(part), task, nth))
             yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
-    tokens.mapInPandas(cut, PIECE_SCHEMA).write.option("compression", "none").parquet(f"{folder}/pieces")
-    return tokens.sparkSession.read.schema(PIECE_SCHEMA).parquet(f"{folder}/pieces")
+    docs.select("doc_id", "text").mapInPandas(cut, PIECE_SCHEMA).write.option("compression", "zstd").parquet(f"{folder}/pieces")
+    return docs.sparkSession.read.schema(PIECE_SCHEMA).parquet(f"{folder}/pieces")
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -187,8 +188,7 @@ def packed_sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
 
 def pack_table(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all rows of `docs` (doc_id, text) into as few sequences as possible; one row per piece."""
-    tokens = tokenize(docs, "byte_bpe_50k.json", end_id=0, tokenizer_dir=tokenizer_dir)
-    pieces = write_pieces(tokens, fresh_dir(docs.sparkSession, "packing"), capacity)
+    pieces = write_pieces(docs, fresh_dir(docs.sparkSession, "packing"), capacity, tokenizer_dir=tokenizer_dir)
     return place_pieces(pieces, capacity).drop("task", "nth")
 
 

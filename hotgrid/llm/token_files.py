@@ -10,8 +10,8 @@ The coder is a range asymmetric numeral system with 64-bit states that move 32
 bits at a time. Frequencies are scaled to sum to 2**SCALE_BITS, and every id
 that occurs keeps at least one slot, so every text survives the round trip.
 
-Texts are encoded once into a staged table, which is read to count the ids and
-again to write the files. Files follow ascending doc_id: the staged ids, not the
+Texts are encoded once into a staged table, their ids counted on the way; the files
+are written from that table. Files follow ascending doc_id: the staged ids, not the
 texts, are range-partitioned and sorted.
 
 Defined results: a null or empty text is stored as the end id alone; repeated
@@ -26,7 +26,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +41,7 @@ LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
 NULL_ID = np.iinfo(np.int64).min
 DIRECTORY_SCHEMA = "file string, offset long, length long, checksum long, first_doc long, first_token long, tokens long"
+TOKENS_SCHEMA = "doc_id long, ids binary, id_counts binary"
 
 
 def scale_frequencies(counts: np.ndarray) -> np.ndarray:
@@ -100,47 +100,60 @@ def slot_table(frequencies: np.ndarray) -> np.ndarray:
 
 
 def pack_ids(ids: np.ndarray) -> bytes:
-    """Compressed ids of one document, in two bytes each where they fit."""
-    width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
-    return bytes([width]) + zstandard.ZstdCompressor(3).compress(ids.astype(f"<u{width}").tobytes())
+    """The ids of one document behind their width: two bytes each where they fit, else four."""
+    width = 2 if ids.dtype.itemsize == 2 or not len(ids) or ids.max() < 1 << 16 else 4
+    return bytes([width]) + ids.astype(f"<u{width}", copy=False).tobytes()
 
 
 def unpack_ids(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed[1:]), f"<u{packed[0]}")
+    return np.frombuffer(packed, f"<u{packed[0]}", offset=1)
+
+
+def encoded_documents(
+    batches: Iterator[pd.DataFrame], vocabulary: str, end_id: int, tokenizer_dir: str | None
+) -> Iterator[tuple[pd.Series, list[np.ndarray]]]:
+    """The doc_ids of some rows of `batches` (doc_id, text) at a time, and the ids of each, `end_id` appended."""
+    encoder = worker_encoder(tokenizer_dir, vocabulary)
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            part = batch.iloc[at : at + 500]
+            yield part["doc_id"], [np.append(i, i.dtype.type(end_id)) for i in encoder.encode(part["text"].tolist())]
 
 
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int, tokenizer_dir: str | None = None) -> DataFrame:
-    """`doc_id, ids` of every row of `docs` (doc_id, text); ids as in `pack_ids`, `end_id` appended."""
+    """`doc_id, ids, id_counts` of every row of `docs` (doc_id, text); ids as in `pack_ids`, `end_id` appended.
+
+    One more row per task, without ids, holds in `id_counts` how often the task met each id.
+    """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = worker_encoder(tokenizer_dir, vocabulary)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                ids = [pack_ids(np.append(i, np.uint32(end_id))) for i in encoder.encode(part["text"].tolist())]
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids})
+        totals = np.zeros(0, dtype=np.int64)
+        for doc_ids, ids in encoded_documents(batches, vocabulary, end_id, tokenizer_dir):
+            counts = np.bincount(np.concatenate(ids), minlength=len(totals))
+            counts[: len(totals)] += totals
+            totals = counts
+            yield pd.DataFrame({"doc_id": doc_ids.to_numpy(), "ids": [pack_ids(i) for i in ids], "id_counts": None})
+        yield pd.DataFrame({"doc_id": [None], "ids": [None], "id_counts": [totals.astype("<i8").tobytes()]})
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInPandas(encode, TOKENS_SCHEMA)
 
 
-def _count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    totals = np.zeros(0, dtype=np.int64)
+def _sum_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for packed in batch["ids"]:
-            counts = np.bincount(unpack_ids(packed))
-            if len(counts) > len(totals):
-                counts, totals = totals, counts.astype(np.int64)
-            totals[: len(counts)] += counts
-    used = np.flatnonzero(totals)
-    yield pd.DataFrame({"id": used, "n": totals[used]})
+        for packed in batch["id_counts"]:
+            counts = np.frombuffer(packed, "<i8")
+            used = np.flatnonzero(counts)
+            yield pd.DataFrame({"id": used, "n": counts[used]})
 
 
 def write_token_files(tokens: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
-    """Write `tokens` (doc_id, ids) under `folder`; returns the stored directory and the frequency table."""
+    """Write `tokens`, as `tokenize` gives them, under `folder`; returns the stored directory and the frequency table."""
     spark = tokens.sparkSession
-    tokens.write.option("compression", "none").parquet(f"{folder}/staged")
-    staged = spark.read.schema("doc_id long, ids binary").parquet(f"{folder}/staged")
-    counts = staged.select("ids").mapInPandas(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    tokens.write.option("compression", "zstd").parquet(f"{folder}/staged")
+    stored = spark.read.schema(TOKENS_SCHEMA).parquet(f"{folder}/staged")
+    staged = stored.where(F.col("ids").isNotNull()).select("doc_id", "ids")
+    per_task = stored.where(F.col("id_counts").isNotNull()).select("id_counts")
+    counts = per_task.mapInPandas(_sum_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     dense = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, dtype=np.int64)
     dense[counts["id"].to_numpy(dtype=np.int64)] = counts["n"].to_numpy(dtype=np.int64)
     frequencies = scale_frequencies(dense)

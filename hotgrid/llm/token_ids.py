@@ -44,24 +44,25 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(os.path.join(folder, name))
         pattern, self.lower = SPLITS[name]
         self.pieces = re.compile(pattern)
-        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"  # two bytes an id where they fit
+        self.known: dict[str, bytes] = {}
         keep_between_tasks(self.known)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text as unsigned 32-bit integers; none for a null or empty text."""
+        """The ids of each text as unsigned integers of 16 or 32 bits; none for a null or empty text."""
         if len(self.known) > MAX_CACHED_PIECES:
             self.known.clear()
         cut = [None if not t or NOT_PLAIN.search(t) else self.pieces.findall(t.lower() if self.lower else t) for t in texts]
         new = list({p for pieces in cut if pieces for p in pieces if p not in self.known})
         for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = array("I", encoding.ids).tobytes()
+            self.known[piece] = array(self.code, encoding.ids).tobytes()
         out = []
         for text, pieces in zip(texts, cut, strict=True):
             if pieces is not None:
-                out.append(np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype=np.uint32))
+                out.append(np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype=self.code))
             else:
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids if text else []
-                out.append(np.array(ids, dtype=np.uint32))
+                out.append(np.array(ids, dtype=self.code))
         return out
 
 
