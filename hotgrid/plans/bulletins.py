@@ -24,6 +24,7 @@ from hotgrid.operators.hotcells import (
     grid_cells,
     top_cells_per_group,
 )
+from hotgrid.operators.joins import attach_one_row
 from hotgrid.operators.trips import valid_pickups
 from hotgrid.sources.storage import fresh_dir, read_parquet_if_exists
 from hotgrid.sources.tables import read_trip_lines
@@ -60,7 +61,7 @@ def bulletins(spark: SparkSession, table_dir: str, since: dt.date | None = None,
     if since is not None:
         dates = dates.where(F.col("as_of") >= F.lit(since))
     # One row per date. Everything before the first date asked for is step 0.
-    steps = dates.withColumn("step", F.row_number().over(Window.orderBy("as_of"))).withColumn("steps", F.count("*").over(Window.partitionBy()))
+    steps = dates.withColumn("step", F.row_number().over(Window.orderBy("as_of")))
     stepped = changes.where(F.col("x").isNotNull()).join(F.broadcast(steps), "as_of", "left")
     added = [F.sum(c).alias(c) for c in ("points_in_cell", "sum_wx")]
     empty = grid_cells(spark, grid).select("*", F.lit(0).alias("step"), *[F.lit(0).cast("long").alias(c) for c in ("points_in_cell", "sum_wx")])
@@ -92,7 +93,7 @@ def bulletins(spark: SparkSession, table_dir: str, since: dt.date | None = None,
     last = F.coalesce(F.col("next_step") - 1, F.col("steps"))
     first = F.greatest(F.col("step"), F.lit(1))
     count = steps.agg(F.count("*").cast("int").alias("steps"))
-    current = sums.crossJoin(F.broadcast(count)).where(last >= first).select(
+    current = attach_one_row(sums, count).where(last >= first).select(
         "x", "y", "z", "sum_wx", grid_block_size(grid).alias("w"), F.explode(F.sequence(first, last)).alias("step")
     )
     best = Window.partitionBy("step", "w").orderBy(F.desc("sum_wx"), "x", "y", "z")

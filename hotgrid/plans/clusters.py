@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from hotgrid.functions.cells import NYC_GRID, NYC_GRID_DAY_OF_YEAR, Grid
 from hotgrid.operators.components import connected_components
+from hotgrid.operators.density import density_clusters
 from hotgrid.operators.hotcells import neighbor_pairs
 from hotgrid.operators.joins import distance_join, valid_distance
+from hotgrid.operators.trips import pickup_points
 from hotgrid.plans.hotcells import significant_hot_cells
 from hotgrid.plans.spatial import typed_points
 from hotgrid.sources.storage import ensure_checkpoint_dir
-from hotgrid.sources.tables import read_landmarks
+from hotgrid.sources.tables import read_landmarks, read_trip_lines
 
 def _cell_id(grid: Grid, x, y, z):
     """A long that orders cells by x, then y, then z."""
@@ -110,3 +112,8 @@ def landmark_proximity_clusters(spark: SparkSession, data_dir: str, distance: fl
     """Landmarks grouped into clusters of points chained together by distance at most `distance`."""
     points = typed_points(read_landmarks(spark, data_dir)).select("point_id", "x", "y")
     return proximity_clusters(points, distance)
+
+
+def pickup_density_clusters(spark: SparkSession, data_dir: str, distance: float = 0.0015, share: float = 0.001) -> DataFrame:
+    """Pickup hot spots of any shape: places with at least `share` of all pickups within `distance`, chained together."""
+    return density_clusters(pickup_points(read_trip_lines(spark, data_dir)).select("x", "y"), distance, share)

@@ -23,6 +23,7 @@ from hotgrid.operators.hotcells import (
     top_cells_per_group,
 )
 from hotgrid.operators.permutations import permutation_test
+from hotgrid.operators.surges import surges
 from hotgrid.operators.trips import one_row_per_line_id, valid_pickups, with_pickup
 from hotgrid.sources.storage import fresh_dir
 from hotgrid.sources.tables import read_trip_lines
@@ -164,6 +165,12 @@ def hot_cell_permutation_test(spark: SparkSession, data_dir: str, seed: int = 0)
     return permutation_test(spark, grid_counts(read_trip_lines(spark, data_dir)), seed)
 
 
+def pickup_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's block of cells whose pickups most exceed what its place and its days explain."""
+    cells = clip_cells(_cells(read_trip_lines(spark, data_dir), NYC_GRID)).withColumn("month", F.date_format("pickup_time", "yyyy-MM"))
+    return surges(cell_counts(cells, ["month"]), "month")
+
+
 HOT_CELLS_CSV_SCHEMA = "x INT, y INT, z INT, g_score DOUBLE"
 
 
