@@ -6,8 +6,8 @@ integer grid keys, join on key equality (a hash or sort-merge join that
 partitions across the cluster), and apply the exact test to the candidates.
 No pair is produced twice and none is lost, so no `distinct` is needed.
 
-Broadcasting is decided by counting the small side's rows, bounded by
-`broadcast_rows`; above the bound both sides are shuffled on the keys and
+Broadcasting is decided by measuring the small side, bounded by
+`broadcast_bytes`; above the bound both sides are shuffled on the keys and
 adaptive execution splits skewed keys.
 """
 
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from hotgrid.functions.parsing import BOX_COLUMNS
 
-# Largest number of rows a join side may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest size a join side may have to be broadcast to every executor.
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 # Relative and absolute slack added to the distance when choosing candidate
 # buckets, so that rounding in the exact test can never reach a bucket the
@@ -37,16 +37,10 @@ def broadcast_allowed(df: DataFrame) -> bool:
     return str(threshold).strip() not in ("-1", "-1b")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """`df` marked for broadcast if it has at most `max_rows` rows, else unchanged.
-
-    The check runs one job over `df` that stops after `max_rows + 1` rows.
-    """
-    if max_rows <= 0 or not broadcast_allowed(df):
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def row_bytes(df: DataFrame) -> Column:
+    """Bytes that a row of `df` takes in a join's hash table: its key and pointers, eight a column, and its texts."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    return sum(texts, F.lit(64 + 8 * len(df.columns)))
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -108,7 +102,7 @@ def bucket_rectangles(
     cell_size: float | None = None,
     max_cells_per_axis: int = 16,
     level_step: int = 3,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> BucketedRectangles:
     """Cut rectangles into buckets of side `cell_size` (by default near the median side).
 
@@ -136,11 +130,11 @@ def bucket_rectangles(
     )
     per_level = (
         leveled.withColumn("_rj_div", F.lit(g) * F.pow(F.lit(2.0), F.col("_rj_level")))
-        .groupBy("_rj_level").agg(F.sum(cells).alias("cells"))
+        .groupBy("_rj_level").agg(F.sum(cells * row_bytes(leveled)).alias("bytes"))
         .collect()
     )
     levels = tuple(sorted(r["_rj_level"] for r in per_level))
-    exploded_rows = sum(r["cells"] for r in per_level)
+    exploded_bytes = sum(r["bytes"] for r in per_level)
     divisor: Column = F.lit(g * 2.0 ** (levels[-1] if levels else 0))
     for lv in reversed(levels[:-1]):
         divisor = F.when(F.col("_rj_level") == lv, F.lit(g * 2.0 ** lv)).otherwise(divisor)
@@ -150,7 +144,7 @@ def bucket_rectangles(
         .withColumn("_rj_by", F.explode(F.sequence(F.floor(min_y / F.col("_rj_div")), F.floor(max_y / F.col("_rj_div")))))
         .drop("_rj_div")
     )
-    small = 0 < broadcast_rows and exploded_rows <= broadcast_rows and broadcast_allowed(exploded)
+    small = 0 < broadcast_bytes and exploded_bytes <= broadcast_bytes and broadcast_allowed(exploded)
     return BucketedRectangles(valid, exploded, levels, g, tuple(box), small)
 
 
@@ -215,7 +209,7 @@ def range_join(
     cell_size: float | None = None,
     max_cells_per_axis: int = 16,
     level_step: int = 3,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     how: str = "inner",
 ) -> DataFrame:
     """Every (point row, rectangle row) pair with the point inside the box, borders included.
@@ -234,7 +228,7 @@ def range_join(
     """
     bucketed = bucket_rectangles(
         rects, box=box, cell_size=cell_size, max_cells_per_axis=max_cells_per_axis,
-        level_step=level_step, broadcast_rows=broadcast_rows,
+        level_step=level_step, broadcast_bytes=broadcast_bytes,
     )
     return join_bucketed(points, bucketed, x=x, y=y, how=how)
 

@@ -1,5 +1,6 @@
 """Both Getis-Ord statistics on a hand-sized grid of 48 cells."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from hotgrid.functions.cells import Grid
@@ -13,6 +14,7 @@ from hotgrid.operators.hotcells import (
     neighborhood_sums,
     top_cells,
 )
+from hotgrid.plans.hotcells import pickup_cell_counts
 
 GRID = Grid(x_range=(0, 3), y_range=(0, 3), z_range=(1, 3))
 COUNTS = [(0, 0, 1, 1), (1, 1, 2, 5), (2, 1, 2, 3), (3, 3, 3, 2)]
@@ -72,3 +74,10 @@ def test_grid_neighbour_counts(spark):
     cells = grid_neighbor_counts(grid_cells(spark, GRID), GRID)
     n = {(r["x"], r["y"], r["z"]): r["neighbors"] for r in cells.collect()}
     assert n[(0, 0, 1)] == 7 and n[(1, 1, 2)] == 26 and n[(0, 1, 2)] == 17 and n[(0, 0, 2)] == 11
+
+
+def test_written_cells_are_in_order(spark, data_root, tmp_path):
+    returned = pickup_cell_counts(spark, f"{data_root}/sf0.001", str(tmp_path / "cells")).count()
+    files = [pq.read_table(f, partitioning=None) for f in sorted((tmp_path / "cells").glob("*.parquet"))]
+    cells = [(r["z"], r["y"], r["x"]) for table in files for r in table.to_pylist()]
+    assert cells == sorted(cells) and len(cells) == returned > 0

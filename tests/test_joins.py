@@ -36,7 +36,7 @@ def test_range_join_with_huge_and_empty_rectangles(spark):
     want = _brute_range(points, rects)
     assert _range(spark, points, rects) == want
     assert _range(spark, points, rects, cell_size=0.01, max_cells_per_axis=4) == want
-    assert _range(spark, points, rects, broadcast_rows=0) == want
+    assert _range(spark, points, rects, broadcast_bytes=0) == want
 
 
 @settings(max_examples=15, deadline=None)
@@ -101,7 +101,7 @@ def test_zone_counts_same_with_and_without_broadcast(spark):
         [(1, "0,0,2,2"), (2, "0,0,2,2"), (3, "1.5,1.5,3,3"), (4, "2,0,0,2"), (5, "bad")], "zone_row long, rectangle string"
     )
     fast = sorted(map(tuple, count_in_zones(points, zones, ["day"]).collect()))
-    shuffled = sorted(map(tuple, count_in_zones(points, zones, ["day"], broadcast_rows=0).collect()))
+    shuffled = sorted(map(tuple, count_in_zones(points, zones, ["day"], broadcast_bytes=0).collect()))
     assert fast == shuffled
     inside = sum(1 for x, y, _ in pts if 0 <= x <= 2 and 0 <= y <= 2)
     assert sum(c for r, _, c in fast if r == "0,0,2,2") == 2 * inside
