@@ -12,14 +12,16 @@ Ranking every position would shuffle many times the corpus. Two ideas avoid that
   them to any length on its own. Only settling needs a shuffle.
 * Every 100-byte string elects one of its 28-byte pieces, the one with the smallest
   name. Equal strings elect the same piece at the same place. So it is enough to rank
-  elected pieces, about one per 37 bytes, each standing for the run of strings that
-  elected it.
+  runs of strings that elected one piece, about one per 25 bytes. Each run is known by
+  its core: the 64 bytes that begin with the piece or, where it lies late in the
+  strings, end with it. All strings of the run hold the core, and phrases shorter than
+  that, which recur everywhere, make no work.
 
 Lengths then grow from round to round, and each round drops what it settles:
 
-1. at 28 bytes, pieces that occur once leave;
+1. at 64 bytes, cores that occur once leave;
 2. at the length of the whole run, runs that equal an earlier run are copies, and a
-   first run whose piece leads no other run is original;
+   first run whose core is in no other run is original;
 3. at 100 bytes, the strings of the few runs left, those where a copy begins, ends or
    was edited, are ranked one by one.
 
@@ -33,7 +35,7 @@ with one doc_id are judged as one document; rows with a null id stay whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -46,10 +48,13 @@ from hotgrid.sources.storage import fresh_dir
 
 LENGTH = 100
 PIECE = 28
+CORE = 64
 STRETCH = 1 << 20  # strings handled at a time, which bounds memory for very long texts
+JOINED = 1 << 14  # bytes of short texts handled together
 PLACE_BITS = np.uint64(24)
+ACROSS = np.uint64((1 << 64) - 1)
 BYTE_NAMES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
-RUN_SCHEMA = "doc_id long, start int, size int, piece long, run long"
+RUN_SCHEMA = "doc_id long, start int, size int, core long, run long"
 REPORT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start:int,end:int>>"
 
 
@@ -78,33 +83,70 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def elected_runs(data: bytes) -> np.ndarray:
-    """Runs of consecutive strings that elect the same piece: rows of start, size, name of the piece, name of the run."""
+def elected_runs(data: bytes, ends: Iterable[int] = ()) -> np.ndarray:
+    """Runs of consecutive strings that elect the same piece, in the same half: rows of start, size, name of the core, name of the run.
+
+    `data` may be several texts joined, which end at `ends`; strings across an end are left out.
+    """
     found = [np.zeros((4, 0), dtype=np.int64)]
     for base in range(0, len(data) - LENGTH + 1, STRETCH):
         part = data[base : base + STRETCH + LENGTH - 1]
         pieces, names = _names(part)
         places = np.arange(len(pieces), dtype=np.uint64)
         lowest = _window_minimum(pieces >> PLACE_BITS << PLACE_BITS | places, LENGTH - PIECE + 1)
-        elected = (lowest & np.uint64((1 << 24) - 1)).astype(np.int64)
-        start = np.flatnonzero(np.concatenate([[True], elected[1:] != elected[:-1]]))
-        size = np.diff(start, append=len(elected))
-        piece, end = elected[start], start + size + LENGTH - 1
-        # Three names of 64 bytes cover a run, which is 172 bytes long at most.
+        for end in ends:
+            lowest[max(end - base - LENGTH + 1, 0) : max(end - base, 0)] = ACROSS
+        start = np.flatnonzero(np.concatenate([[True], lowest[1:] != lowest[:-1]]))
+        next_start = np.append(start[1:], len(lowest))
+        within = lowest[start] != ACROSS
+        start, next_start = start[within], next_start[within]
+        piece = (lowest[start] & np.uint64((1 << 24) - 1)).astype(np.int64)
+        # Before this place, the piece lies too late in the strings for the core to begin with it.
+        turn = np.clip(piece - (LENGTH - CORE), start, next_start)
+        start, next_start = np.stack([start, turn], axis=1).ravel(), np.stack([turn, next_start], axis=1).ravel()
+        core = np.stack([piece + PIECE - CORE, piece], axis=1).ravel()
+        piece, filled = np.repeat(piece, 2), start < next_start
+        start, size, piece, core = start[filled], (next_start - start)[filled], piece[filled], core[filled]
+        end = start + size + LENGTH - 1
+        # Three names of 64 bytes cover a run, which is 136 bytes long at most.
         run = _pair(_pair(names[start], names[np.minimum(start + 64, end - 64)]), names[end - 64])
         run = _pair(run, (1000 * size + piece - start).astype(np.uint64))
-        found.append(np.stack([start + base, size, pieces[piece].view(np.int64), run.view(np.int64)]))
+        found.append(np.stack([start + base, size, names[core].view(np.int64), run.view(np.int64)]))
     return np.concatenate(found, axis=1)
 
 
+def runs_of_texts(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The `elected_runs` of all `texts`, and the number of the text each is in. Short texts are joined, which saves time."""
+    data = [t.encode("utf-8", "replace") for t in texts]
+    ends = np.cumsum([len(d) for d in data])
+    begins = np.append(0, ends[:-1])
+    found, first = [], 0
+    while first < len(data):
+        last = max(first + 1, int(np.searchsorted(ends, begins[first] + JOINED, side="right")))
+        runs = elected_runs(b"".join(data[first:last]), ends[first:last] - begins[first])
+        runs[0] += begins[first]
+        found.append(runs)
+        first = last
+    runs = np.concatenate(found, axis=1)
+    text = np.searchsorted(ends, runs[0], side="right")
+    runs[0] -= begins[text]
+    return runs, text
+
+
+def _list_cores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            runs, _ = runs_of_texts(batch["text"].iloc[at : at + 500])
+            yield pd.DataFrame({"core": runs[2]})
+
+
 def _list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.iloc[at : at + 500]
-            runs = [elected_runs(t.encode("utf-8", "replace")) for t in part["text"]]
-            start, size, piece, run = np.concatenate(runs, axis=1)
-            doc_id = np.repeat(part["doc_id"].to_numpy(dtype=np.int64), [r.shape[1] for r in runs])
-            yield pd.DataFrame({"doc_id": doc_id, "start": start, "size": size, "piece": piece, "run": run})
+            (start, size, core, run), text = runs_of_texts(part["text"])
+            doc_id = part["doc_id"].to_numpy(dtype=np.int64)[text]
+            yield pd.DataFrame({"doc_id": doc_id, "start": start, "size": size, "core": core, "run": run})
 
 
 def string_names(data: bytes, starts: np.ndarray) -> np.ndarray:
@@ -168,14 +210,15 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
 
     long_enough = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
     runs = long_enough.mapInPandas(_list_runs, RUN_SCHEMA)
-    recurring = stored(runs.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select("piece"), "recurring")
-    likely = flag_likely_members(runs, "piece", recurring, maps=2048).where("likely").drop("likely")
+    cores = long_enough.select("text").mapInPandas(_list_cores, "core long")
+    recurring = stored(cores.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "recurring")
+    likely = flag_likely_members(runs, "core", recurring, maps=2048).where("likely").drop("likely")
     shared = stored(likely, "shared")
 
-    firsts = stored(shared.groupBy("piece", "run").agg(F.min(place()).alias("first")), "firsts")
-    contested = firsts.groupBy("piece").agg((F.count("*") > 1).alias("contested"))
+    firsts = stored(shared.groupBy("core", "run").agg(F.min(place()).alias("first")), "firsts")
+    contested = firsts.groupBy("core").agg((F.count("*") > 1).alias("contested"))
     judged = (
-        shared.join(firsts.join(contested, "piece"), ["piece", "run"])
+        shared.join(firsts.join(contested, "core"), ["core", "run"])
         .withColumn("copy", place() != F.col("first"))
         .where("copy or contested")
         .select("doc_id", "start", "size", "copy")
