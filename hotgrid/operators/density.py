@@ -52,12 +52,10 @@ def _core_locations(placed: DataFrame, distance: float, needed: DataFrame) -> Da
     possible = attach_one_row(bounds.where("occupied"), needed).where("high >= needed").drop("occupied", "high")
     judged = placed.join(possible, ["sx", "sy"]).checkpoint()
     undecided = judged.where("low < needed")
-    others = placed.select("sx", "sy", F.col("x").alias("near_x"), F.col("y").alias("near_y"), F.col("pickups").alias("near"))
-    close = _moved(undecided, _offsets(sure=False)).join(others, ["sx", "sy"]).where(
-        planar_distance(F.col("x"), F.col("y"), F.col("near_x"), F.col("near_y")) <= F.lit(distance)
-    )
-    counted = close.groupBy("x", "y").agg(F.sum("near").alias("rim"))
-    core = undecided.join(counted, ["x", "y"], "left").where(F.col("low") + F.coalesce("rim", F.lit(0)) >= F.col("needed"))
+    ends = undecided.select(F.col("x").alias("left_x"), F.col("y").alias("left_y"), F.col("pickups").alias("own"))
+    others = placed.select(F.col("x").alias("right_x"), F.col("y").alias("right_y"), F.col("pickups").alias("near"))
+    counted = distance_join(ends, others, distance, keep="totals").select(F.col("left_x").alias("x"), F.col("left_y").alias("y"), "near")
+    core = undecided.join(counted, ["x", "y"]).where("near >= needed")
     return judged.where("low >= needed").select(*placed.columns).unionByName(core.select(*placed.columns))
 
 
@@ -108,11 +106,13 @@ def density_clusters(points: DataFrame, distance: float, share: float) -> DataFr
     lone = attach_one_row(known.where(is_far), needed).where("pickups >= needed")
     core = core.unionByName(lone.select("x", "y", F.col("x").alias("cluster_x"), F.col("y").alias("cluster_y"))).checkpoint()
     others = known.select("x", "y", "pickups").join(core.select("x", "y"), ["x", "y"], "left_anti")
-    ends = others.select(F.col("x").alias("left_x"), F.col("y").alias("left_y"))
-    reach = distance_join(ends, core.withColumnsRenamed({"x": "right_x", "y": "right_y"}), distance)
-    nearest = reach.groupBy(F.col("left_x").alias("x"), F.col("left_y").alias("y")).agg(
-        F.min(F.struct("distance", "right_x", "right_y", "cluster_x", "cluster_y")).alias("_core")
+    ends = others.select(F.col("x").alias("left_x"), F.col("y").alias("left_y"), "pickups")
+    cores = core.select(F.col("x").alias("right_x"), F.col("y").alias("right_y"), F.lit(1).cast("long").alias("one"))
+    reach = distance_join(ends, cores, distance, keep="nearest").select(
+        F.col("left_x").alias("x"), F.col("left_y").alias("y"), F.col("right_x").alias("core_x"), F.col("right_y").alias("core_y")
     )
+    named = core.select(F.col("x").alias("core_x"), F.col("y").alias("core_y"), "cluster_x", "cluster_y")
+    nearest = reach.join(named, ["core_x", "core_y"]).select("x", "y", F.struct("cluster_x", "cluster_y").alias("_core"))
     cluster = [F.col(f"_core.{c}").alias(c) for c in ("cluster_x", "cluster_y")]
     kind = F.when(F.col("_core").isNull(), "noise").otherwise("border").alias("kind")
     rest = others.join(nearest, ["x", "y"], "left").select("x", "y", "pickups", kind, *cluster)

@@ -3,6 +3,7 @@
 import math
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -140,3 +141,26 @@ def test_no_broadcast_when_the_session_disables_it(spark, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastHashJoin" in _plan(range_join(p, r), capsys)
+
+
+@pytest.mark.parametrize("rows_together", [7, 200_000])
+def test_totals_and_nearest_equal_the_listed_pairs(spark, rows_together):
+    """A dense place and its surroundings: nothing is lost or counted twice, however buckets are cut and dealt."""
+    rng = random.Random(3)
+    places = {(round(rng.gauss(0, s), 2), round(rng.gauss(0, s), 2)) for s in (0.1, 1.0) for _ in range(150)} | {(1e300, -1e300)}
+    rows = [(x, y, i % 4 + 1) for i, (x, y) in enumerate(sorted(places))]
+    left = spark.createDataFrame(rows[::2], "left_x double, left_y double, left_rows long")
+    right = spark.createDataFrame(rows[1::3] + rows[:1], "right_x double, right_y double, right_rows long")
+    totals, nearest = {}, {}
+    for a in rows[::2]:
+        for b in rows[1::3] + rows[:1]:
+            apart = math.sqrt((a[0] - b[0]) * (a[0] - b[0]) + (a[1] - b[1]) * (a[1] - b[1]))
+            if apart <= 0.25:
+                totals[a] = totals.get(a, 0) + b[2]
+                nearest[a] = min(nearest.get(a, (math.inf,)), (apart, b[0], b[1]))
+    found = distance_join(left, right, 0.25, keep="totals", rows_together=rows_together).collect()
+    assert sorted(tuple(r) for r in found) == sorted((*a, n) for a, n in totals.items())
+    found = distance_join(left, right, 0.25, keep="nearest", rows_together=rows_together).collect()
+    assert sorted((r.left_x, r.left_y, r.left_rows, r.distance, r.right_x, r.right_y) for r in found) == sorted(
+        (*a, *b) for a, b in nearest.items()
+    )
