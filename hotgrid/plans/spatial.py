@@ -150,12 +150,12 @@ def distance_count_report(points: DataFrame, point: str, distance: float) -> Dat
 
 
 def distance_join_count_report(left_points: DataFrame, right_points: DataFrame, distance: float) -> DataFrame:
-    """Pairs are counted per pair of locations, so a much-repeated location is one row of the join."""
+    """Pairs are counted per location, not listed, so dense places cost little more than others."""
     left, right = (
         side.groupBy(F.col("x").alias(f"{name}_x"), F.col("y").alias(f"{name}_y")).agg(F.count(F.lit(1)).alias(f"{name}_rows"))
         for side, name in ((left_points, "left"), (right_points, "right"))
     )
-    pairs = distance_join(left, right, distance)
+    pairs = distance_join(left, right, distance, keep="totals")
     return count_report("distancejoinquery", pairs, rows=F.col("left_rows") * F.col("right_rows"))
 
 
