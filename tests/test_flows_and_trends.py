@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.operators.dedup import merge_trip_lines
 from hotgrid.operators.joins import range_join
-from hotgrid.operators.neighbors import nearest_neighbors
+from hotgrid.operators.neighbors import candidates_in_reach, nearest_neighbors
 from hotgrid.plans import flows, flows_sql, spatial, trends, validation
 from hotgrid.sources.tables import read_trip_lines
 from tests.conftest import assert_same_rows, duck_for
@@ -32,6 +32,16 @@ def test_nearest_neighbors_with_few_candidates_and_one_location(spark):
     assert nearest_neighbors(points, points.limit(0), 3).count() == 0
 
 
+def test_few_candidates_are_ranked_for_each_location(spark):
+    points = spark.range(2000).select(F.col("id").alias("point_id"), F.rand(1).alias("x"), F.rand(2).alias("y"))
+    points = points.localCheckpoint()
+    met = candidates_in_reach(points, points, 4).groupBy("x", "y").count()
+    least, average = met.agg(F.min("count"), F.avg("count")).first()
+    assert met.count() == 2000
+    assert least >= 4
+    assert average < 25
+
+
 def test_strict_read_quotes_the_malformed_text(spark, tmp_path):
     rows = spark.createDataFrame([(1, "1,2", None), (2, "1,north", None)], "point_id long, point string, category string")
     rows.write.parquet(f"{tmp_path}/landmarks.parquet")
