@@ -217,8 +217,9 @@ def link_similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -
 
     owner = hub_links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("owner"))
     owned = with_hub.join(owner, "node", "left").withColumn("owner", F.coalesce("owner", "node"))
+    owned = owned.where(F.col("node") != F.col("hub.node")).drop("hub")
     mixed = owned.groupBy("shingle").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low < high")
-    owned = stored(owned.where(F.col("node") != F.col("hub.node")).join(mixed.select("shingle"), "shingle"), "open")
+    owned = stored(owned.join(mixed.select("shingle"), "shingle"), "open")
     others = (
         owned.alias("x")
         .join(owned.alias("y"), F.col("x.shingle") == F.col("y.shingle"))
