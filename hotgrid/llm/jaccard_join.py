@@ -28,6 +28,7 @@ are one node; rows with a null id get no component.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -42,7 +43,8 @@ from hotgrid.operators.components import connected_components
 from hotgrid.sources.storage import fresh_dir
 
 RANGES = 64
-COUNTED_DOCS = 2000
+SLOT_BITS = 22
+BLOCKS = 64
 MAX_CACHED_WORDS = 100_000
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_id binary, prefix array<long>, spread binary"
 
@@ -78,59 +80,60 @@ class ShingleHasher:
         return out ^ (out >> np.uint64(32))
 
 
-def _common_hashes(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
-    """Words and shingles that recur within some thousand documents, with their counts."""
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    """The two counters of each hash."""
+    last = np.uint64((1 << SLOT_BITS) - 1)
+    return np.stack([hashes >> np.uint64(64 - SLOT_BITS), hashes & last]).astype(np.int64)
+
+
+def _count_hashes(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
+    """One table of counters for the words and shingles of a task, in packed blocks."""
     hasher = ShingleHasher(width)
+    counts = np.zeros(1 << SLOT_BITS, dtype="<u4")
     for batch in batches:
-        for at in range(0, len(batch), COUNTED_DOCS):
-            words = [hasher.words(t) for t in batch["text"].iloc[at : at + COUNTED_DOCS]]
-            for kind, least, hashes in (
-                ("word", 5, words),
-                ("shingle", 4, [np.unique(hasher.shingles(w)) for w in words]),
-            ):
-                value, count = np.unique(np.concatenate(hashes), return_counts=True)
-                common = count >= least
-                yield pd.DataFrame({"kind": kind, "hash": value[common].view(np.int64), "n": count[common]})
-
-
-def common_shingle_parts(
-    docs: DataFrame, width: int, path: str, keep: int = 100_000
-) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """The `keep` most common words and shingles of `docs`: per kind, sorted hashes and their counts.
-
-    The counts are stored at `path`, so that the texts are read once for both kinds.
+        for text in batch["text"]:
+            words = hasher.words(text)
+            np.add.at(counts, _slots(words), 1)
+            np.add.at(counts, _slots(np.unique(hasher.shingles(words))), 1)
+    blocks = [zlib.compress(c.tobytes(), 1) for c in np.split(counts, BLOCKS)]
+    yield pd.DataFrame({"block": range(BLOCKS), "counts": blocks})
+
+
+def _add_counts(rows: pd.DataFrame) -> pd.DataFrame:
+    total = sum(np.frombuffer(zlib.decompress(c), "<u4").astype(np.uint64) for c in rows["counts"])
+    return pd.DataFrame({"block": rows["block"].iloc[:1], "rarity": [np.log1p(total).astype("<f2").tobytes()]})
+
+
+def count_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, float]:
+    """How often words and shingles occur in all of `docs`, as logarithms, and from where on a shingle is common.
+
+    Hashes share a fixed number of counters, so the table has the same size for any
+    corpus. The smaller of a hash's two counters is the better estimate. A shingle is
+    common if both stand out from what chance puts there.
     """
-    counts = docs.select("text").mapInPandas(partial(_common_hashes, width=width), "kind string, hash long, n long")
-    counts = store_step(counts.groupBy("kind", "hash").agg(F.sum("n").alias("n")), path)
-    out = {}
-    for kind in ("word", "shingle"):
-        top = counts.where(F.col("kind") == kind).orderBy(F.desc("n"), "hash").limit(keep).toPandas()
-        hashes = top["hash"].to_numpy(dtype=np.int64).view(np.uint64)
-        order = np.argsort(hashes)
-        out[kind] = hashes[order], top["n"].to_numpy(dtype=np.float64)[order]
-    return out
-
-
-def _looked_up(hashes: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    keys, counts = table
-    if not len(keys):
-        return np.zeros(len(hashes))
-    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-    return np.where(keys[at] == hashes, counts[at], 0.0)
-
-
-def _sketch(batches: Iterator[pd.DataFrame], common, width: int, percent: int) -> Iterator[pd.DataFrame]:
+    counts = docs.select("text").mapInPandas(partial(_count_hashes, width=width), "block int, counts binary")
+    blocks = counts.groupBy("block").applyInPandas(_add_counts, "block int, rarity binary").toPandas()
+    if not len(blocks):
+        return np.zeros(1 << SLOT_BITS, dtype="<f2"), 0.0
+    table = np.frombuffer(b"".join(blocks.sort_values("block")["rarity"]), "<f2")
+    usual = np.expm1(np.median(table))
+    return table, float(np.log1p(usual + 3 * np.sqrt(usual) + 2.5))
+
+
+def _sketch(batches: Iterator[pd.DataFrame], counted, width: int, percent: int) -> Iterator[pd.DataFrame]:
     hasher = ShingleHasher(width)
+    table, common = counted.value
+    table = table.astype(np.float32)
     for batch in batches:
         rows = []
         for text in batch["text"]:
             words = hasher.words(text)
             members, first = np.unique(hasher.shingles(words), return_index=True)
             n = len(members)
-            rarity = np.log1p(_looked_up(words, common.value["word"]))
+            rarity = table[_slots(words)].min(axis=0)
             estimate = sum(rarity[first + i] for i in range(min(width, len(words)))) if n else np.zeros(0)
-            own = _looked_up(members, common.value["shingle"])
-            rank = np.where(own > 0, 1000 + np.log1p(own), estimate).round(1)
+            own = table[_slots(members)].min(axis=0)
+            rank = np.where(own > common, 1000.0 + own.astype(np.float64), estimate).round(1)
             prefix = members[np.lexsort((members, rank))][: n - -(-percent * n // 100) + 1 if n else 0]
             spread = np.bincount((members >> np.uint64(58)).astype(np.int64), minlength=RANGES).astype("<u4")
             rows.append((n, xxhash.xxh3_128_digest(members.tobytes()), prefix.view(np.int64), spread.tobytes()))
@@ -177,8 +180,8 @@ def link_similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -
     def stored(df: DataFrame, name: str) -> DataFrame:
         return store_step(df, f"{folder}/{name}")
 
-    common = spark.sparkContext.broadcast(common_shingle_parts(docs, width, f"{folder}/common"))
-    sketches = stored(docs.mapInPandas(partial(_sketch, common=common, width=width, percent=percent), SKETCH_SCHEMA), "sketches")
+    counted = spark.sparkContext.broadcast(count_shingles(docs, width))
+    sketches = stored(docs.mapInPandas(partial(_sketch, counted=counted, width=width, percent=percent), SKETCH_SCHEMA), "sketches")
     filled = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = filled.groupBy("set_id").agg(F.min("doc_id").alias("node"))
     nodes = filled.select(F.col("doc_id").alias("node"), "set_id", F.col("n_shingles").alias("size"), "prefix").join(
